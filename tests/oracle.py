@@ -22,44 +22,66 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v, digits=6):
+def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(norm(x, digits) for x in v.values())
+        return tuple(norm(x) for x in v.values())
     if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(norm(x) for x in v)
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(type(x)), repr(x)) for x in row)
+def coarse(v):
+    """The value with every float blanked, used to pair rows before a tolerant compare."""
+    if isinstance(v, float):
+        return "<float>"
+    if isinstance(v, tuple):
+        return tuple(coarse(x) for x in v)
+    return v
+
+
+def close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_key)
+    return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
 def duck_rows(data_dir: str, sql: str):
-    rows = duck(data_dir).sql(sql).fetchall()
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)
+    return [tuple(norm(x) for x in r) for r in duck(data_dir).sql(sql).fetchall()]
 
 
-def assert_same(df, data_dir: str, sql: str):
-    got = spark_rows(df)
-    want = duck_rows(data_dir, sql)
+def assert_same_rows(got, want):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n duckdb {w}"
+    buckets: dict = {}
+    for g in got:
+        buckets.setdefault(repr(coarse(g)), []).append(g)
+    for w in want:
+        cands = buckets.get(repr(coarse(w)), [])
+        for i, g in enumerate(cands):
+            if close(g, w):
+                cands.pop(i)
+                break
+        else:
+            near = cands[:1] or [None]
+            raise AssertionError(f"row missing from the Spark result:\n duckdb {w}\n nearest {near[0]}")
+
+
+def assert_same(df, data_dir: str, sql: str):
+    assert_same_rows(spark_rows(df), duck_rows(data_dir, sql))

@@ -178,6 +178,30 @@ def build_mart(outcomes: DataFrame, stats: DataFrame, dimension: DataFrame) -> D
     ).select(*MART_COLUMNS)
 
 
+def build_mart_asof(outcomes: DataFrame, stats: DataFrame, dimension_asof: DataFrame,
+                    run_col: str) -> DataFrame:
+    """Mart whose title and categories come from the dimension as of the run
+    that wrote each outcome row (``dimension_asof`` is keyed by market and run)."""
+    o = outcomes.alias("o")
+    s = stats.select("market_slug", "data_extracted_at", "total_volume", "liquidity").alias("s")
+    d = dimension_asof.select("market_slug", run_col, "market_title", "categories").alias("d")
+    joined = (o.join(s, (F.col("o.market_slug") == F.col("s.market_slug"))
+                     & (F.col("o.data_extracted_at") == F.col("s.data_extracted_at")), "left")
+              .join(d, (F.col("o.market_slug") == F.col("d.market_slug"))
+                    & (F.col(f"o.{run_col}") == F.col(f"d.{run_col}")), "left"))
+    return joined.select(
+        F.col("d.market_slug").alias("market_slug"),
+        F.col("d.market_title").alias("market_title"),
+        F.when(F.col("d.market_slug").isNotNull(), flatten_categories("d.categories"))
+        .alias("categories_list"),
+        F.col("o.outcome_title").alias("outcome_title"),
+        F.col("o.probability").alias("probability"),
+        F.col("s.total_volume").alias("total_volume"),
+        F.col("s.liquidity").alias("liquidity"),
+        F.col("o.data_extracted_at").alias("data_extracted_at"),
+    )
+
+
 def market_performance(raw: DataFrame) -> DataFrame:
     """The whole model chain from raw history to the mart, as one lazy plan."""
     staged = stage_markets(raw)
@@ -189,6 +213,7 @@ def market_performance(raw: DataFrame) -> DataFrame:
 __all__ = [
     "STAGING_COLUMNS",
     "build_mart",
+    "build_mart_asof",
     "explode_outcomes",
     "join_market_dimension",
     "join_snapshot_stats",

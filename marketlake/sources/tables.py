@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.columns import utc_date
 from marketlake.schemas import RAW, RAW_COLUMNS
@@ -64,23 +65,33 @@ def read_partitioned(spark: SparkSession, path: str, keep_day: bool = False) ->
 def append_raw(rows: DataFrame, raw_path: str, loaded_at=None) -> None:
     """Append snapshot rows to raw history, creating the table when absent.
 
-    ``loaded_at`` is the load's own time, one value for the whole load
-    (``current_timestamp`` is fixed per query).  Nothing is deduplicated,
+    ``loaded_at`` is the load's own time, one value for the whole load; by
+    default the rows' own ``loaded_at`` is kept, or the query's
+    ``current_timestamp`` is used for rows without one.  Nothing is deduplicated,
     existing files are never rewritten, and the table is partitioned by the
     extraction day so that later filters on time prune folders.
     """
-    stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
+    if loaded_at is not None:
+        stamp = F.lit(loaded_at).cast("timestamp")
+    elif "loaded_at" in rows.columns:
+        stamp = F.col("loaded_at").cast("timestamp")
+    else:
+        stamp = F.current_timestamp()
     cols = [F.col(c).cast(RAW[c].dataType).alias(c) if c in rows.columns else
             F.lit(None).cast(RAW[c].dataType).alias(c) for c in RAW_COLUMNS[:-1]]
     out = rows.select(*cols, stamp.alias("loaded_at"))
     (with_day(out, "extraction_timestamp")
-     .repartition(DAY)
+     .sortWithinPartitions(DAY)
      .write.mode("append").partitionBy(DAY).parquet(raw_path))
 
 
 def read_raw(spark: SparkSession, raw_path: str, keep_day: bool = False) -> DataFrame:
-    """Read raw history in its declared column order."""
-    df = spark.read.parquet(raw_path)
+    """Read raw history in its declared column order (empty before the first load)."""
+    schema = T.StructType(RAW.fields + [T.StructField(DAY, T.DateType())])
+    if not path_exists(spark, raw_path):
+        df = spark.createDataFrame([], schema)
+    else:
+        df = spark.read.schema(schema).parquet(raw_path)
     cols = RAW_COLUMNS + ([DAY] if keep_day else [])
     return df.select(*cols)
 
@@ -122,6 +133,17 @@ def high_water_mark_filter(source: DataFrame, mark, time_col: str = "data_extrac
     return out
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return the stored copy.
+
+    This cuts the lineage at a table in the shared storage folder, so a lost
+    executor never forces the upstream work to be redone, and the result can
+    be joined with itself safely.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def check_unique_source_keys(source: DataFrame, keys: Sequence[str]) -> None:
     """Raise if a key occurs twice in an upsert source (NULL keys never match)."""
     complete = source.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
@@ -137,11 +159,13 @@ def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys:
     Target rows whose key equals a source key are replaced, other rows stay,
     unmatched source rows are inserted; a NULL key component never matches.
     Only the days the source touches are read and rewritten (dynamic partition
-    overwrite).  A missing target is created from the source.  The merged days
-    are checkpointed to the shared checkpoint folder before the overwrite, so
-    the rewrite never reads files it is replacing.
+    overwrite): new files are staged and the touched day folders are swapped
+    in at commit, after every task has read the old ones.  A missing target
+    is created from the source.  The source is first stored next to the
+    target so the merge reads it as a table.
     """
     check_unique_source_keys(source, keys)
+    source = materialize(source, f"{target_path.rstrip('/')}_staging/{uuid.uuid4().hex[:12]}")
     if not path_exists(spark, target_path):
         write_partitioned_clustered(source, target_path, time_col, cluster_by)
         return
@@ -151,5 +175,5 @@ def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys:
     target = spark.read.parquet(target_path).where(F.col(DAY).isin(days))
     cols = [c for c in target.columns if c != DAY]
     kept = target.drop(DAY).join(source.select(*keys), list(keys), "left_anti").select(*cols)
-    merged = kept.unionByName(source.select(*cols)).checkpoint(eager=True)
+    merged = kept.unionByName(source.select(*cols))
     write_partitioned_clustered(merged, target_path, time_col, cluster_by, mode="overwrite", dynamic=True)

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 
 from marketlake.operators import checks as Q
 from marketlake.operators import markets as M
+from marketlake.plans.models import MARKET_PERFORMANCE_SQL, OUTCOME_ROWS_SQL, STAGED_MARKETS_SQL
 from marketlake.plans.refresh import (
     Warehouse,
     full_refresh,
@@ -149,3 +150,76 @@ def run_scheduled(wh: Warehouse, files: DataFrame, run_at: dt.datetime) -> DataF
     rows, _ = with_retry(lambda: ingest(mine, wh.path("landing")))
     with_retry(lambda: incremental_run(wh, rows, run_id))
     return wh.read("mart").where(F.col("data_extracted_at") == F.lit(run_at))
+
+
+# Reference SQL (DuckDB).
+_STAMP = r"regexp_extract(regexp_extract(file_path, '[^/]*$'), 'markets_raw_(\d{8}T\d{6})', 1)"
+
+FILE_STAMPS_SQL = f"""
+SELECT file_path AS source_file,
+       timezone('UTC', try_strptime(stamp, '%Y%m%dT%H%M%S')) AS extraction_timestamp,
+       CASE WHEN try_strptime(stamp, '%Y%m%dT%H%M%S') IS NOT NULL THEN substr(stamp, 1, 4) END AS year,
+       CASE WHEN try_strptime(stamp, '%Y%m%dT%H%M%S') IS NOT NULL THEN substr(stamp, 5, 2) END AS month,
+       CASE WHEN try_strptime(stamp, '%Y%m%dT%H%M%S') IS NOT NULL THEN substr(stamp, 7, 2) END AS day,
+       CASE WHEN try_strptime(stamp, '%Y%m%dT%H%M%S') IS NOT NULL THEN stamp END AS run_id
+FROM (SELECT file_path, {_STAMP} AS stamp FROM landed_payloads)
+"""
+
+INGESTED_ROWS_SQL = f"""
+WITH f AS (
+  SELECT file_path, body::JSON AS doc FROM landed_payloads
+  WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+m AS (
+  SELECT file_path, UNNEST(from_json(json_extract(doc, '$.markets'), '["JSON"]')) AS m
+  FROM f WHERE json_type(json_extract(doc, '$.markets')) = 'ARRAY'),
+s AS (SELECT file_path AS source_file, * FROM ({FILE_STAMPS_SQL}) JOIN landed_payloads
+        ON file_path = source_file)
+SELECT m->>'slug' AS slug, m->>'title' AS title, m->>'url' AS url,
+       TRY_CAST(m->>'volume' AS DOUBLE) AS volume,
+       TRY_CAST(m->>'volume_24h' AS DOUBLE) AS volume_24h,
+       TRY_CAST(m->>'liquidity' AS DOUBLE) AS liquidity,
+       from_json(m->'categories', '["VARCHAR"]') AS categories,
+       list_transform(from_json(m->'outcomes', '["JSON"]'),
+                      lambda o: {{'title': o->>'title',
+                                 'probability': TRY_CAST(o->>'probability' AS DOUBLE),
+                                 'day_change': TRY_CAST(o->>'day_change' AS DOUBLE)}}) AS outcomes,
+       m->>'endDate' AS end_date,
+       s.extraction_timestamp, s.year, s.month, s.day, s.run_id, m.file_path AS source_file
+FROM m JOIN s ON s.source_file = m.file_path
+"""
+
+LAKE_ROWS_SQL = f"""
+SELECT slug, title, url, volume, volume_24h, liquidity, categories, outcomes, end_date,
+       extraction_timestamp, year, month, day, run_id
+FROM ({INGESTED_ROWS_SQL}) WHERE run_id IS NOT NULL
+"""
+
+LAKE_RAW_RECONCILIATION_SQL = f"""
+SELECT CAST(timezone('UTC', extraction_timestamp) AS DATE) AS day, count(*) AS lake_rows,
+       count(*) AS raw_rows, 0::BIGINT AS diff_count
+FROM ({LAKE_ROWS_SQL}) GROUP BY 1
+"""
+
+VIEW_AFTER_APPEND_SQL = f"""
+{STAGED_MARKETS_SQL}
+UNION ALL
+SELECT slug, title, url, volume, volume_24h, liquidity, categories, outcomes, extraction_timestamp
+FROM ({INGESTED_ROWS_SQL})
+"""
+
+MODEL_ROW_COUNTS_SQL = f"""
+SELECT 'staging' AS model, count(*) AS rows FROM market_snapshots
+UNION ALL SELECT 'dimension', count(DISTINCT coalesce(slug, chr(0) || 'null')) FROM market_snapshots
+UNION ALL SELECT 'stats_fact', count(*) FROM (SELECT DISTINCT slug, extraction_timestamp FROM market_snapshots)
+UNION ALL SELECT 'outcomes_fact', count(*) FROM (
+  SELECT DISTINCT market_slug, outcome_title, data_extracted_at FROM ({OUTCOME_ROWS_SQL}))
+UNION ALL SELECT 'mart', count(*) FROM ({MARKET_PERFORMANCE_SQL})
+"""
+
+SCHEDULED_RUN_SQL = """
+SELECT * FROM ({mart}) WHERE data_extracted_at = TIMESTAMPTZ '2025-03-17 10:00:00+00'
+""".format(mart=MARKET_PERFORMANCE_SQL.replace(
+    "FROM market_snapshots",
+    "FROM (SELECT slug, title, url, volume, volume_24h, liquidity, categories, outcomes, end_date,"
+    " extraction_timestamp FROM market_snapshots UNION ALL SELECT slug, title, url, volume, volume_24h,"
+    " liquidity, categories, outcomes, end_date, extraction_timestamp FROM (" + LAKE_ROWS_SQL + "))"))

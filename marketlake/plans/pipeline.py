@@ -168,7 +168,7 @@ FROM (SELECT file_path, {_STAMP} AS stamp FROM landed_payloads)
 INGESTED_ROWS_SQL = f"""
 WITH f AS (
   SELECT file_path, body::JSON AS doc FROM landed_payloads
-  WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+  WHERE CASE WHEN json_valid(body) THEN json_type(json(body)) = 'OBJECT' ELSE false END),
 m AS (
   SELECT file_path, UNNEST(from_json(json_extract(doc, '$.markets'), '["JSON"]')) AS m
   FROM f WHERE json_type(json_extract(doc, '$.markets')) = 'ARRAY'),

@@ -12,7 +12,7 @@ from marketlake.sources.tables import (
     read_partitioned,
     read_table,
     replace_table,
-    write_partitioned_clustered,
+    write_partitioned_clustered as write_partitioned_clustered_table,
 )
 
 
@@ -29,7 +29,7 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_by_day(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a model partitioned by day and clustered by market; read it back."""
     path = new_location(spark, name)
-    write_partitioned_clustered(df, path)
+    write_partitioned_clustered_table(df, path)
     return read_partitioned(spark, path)
 
 
@@ -179,3 +179,17 @@ LEFT JOIN ({DIMENSION_SQL}) d ON o.market_slug = d.market_slug
 LEFT JOIN ({STATS_FACT_SQL}) s
   ON o.market_slug = s.market_slug AND o.data_extracted_at = s.data_extracted_at
 """
+
+
+def write_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart stored by extraction day, ordered by market inside each day,
+    read back with its ``extracted_date`` partition column."""
+    path = new_location(spark, "mart_by_day")
+    write_partitioned_clustered_table(M.market_performance(snapshots(spark, data_dir)), path)
+    return read_partitioned(spark, path, keep_day=True)
+
+
+MART_BY_DAY_SQL = f"""
+SELECT *, CAST(timezone('UTC', data_extracted_at) AS DATE) AS extracted_date
+FROM ({MARKET_PERFORMANCE_SQL})
+"""

@@ -223,3 +223,26 @@ SELECT * FROM ({mart}) WHERE data_extracted_at = TIMESTAMPTZ '2025-03-17 10:00:0
     "FROM (SELECT slug, title, url, volume, volume_24h, liquidity, categories, outcomes, end_date,"
     " extraction_timestamp FROM market_snapshots UNION ALL SELECT slug, title, url, volume, volume_24h,"
     " liquidity, categories, outcomes, end_date, extraction_timestamp FROM (" + LAKE_ROWS_SQL + "))"))
+
+
+def load_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category-to-sector reference file loaded with its declared types."""
+    from marketlake.sources.csvfiles import CATEGORY_SECTORS, csv_file
+    prepare(spark)
+    return csv_file(read_table(spark, data_dir, "csv_files"), "category_sectors.csv", CATEGORY_SECTORS)
+
+
+_CSV_FIELD = ("CASE WHEN f[{i}] LIKE '\"%\"' THEN substr(f[{i}], 2, length(f[{i}]) - 2) "
+              "ELSE nullif(f[{i}], '') END")
+
+CATEGORY_SECTORS_SQL = f"""
+WITH lines AS (
+  SELECT UNNEST(string_split(replace(content, chr(13), ''), chr(10))) AS line
+  FROM csv_files WHERE file_name = 'category_sectors.csv'),
+f AS (SELECT regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1) AS f FROM lines
+      WHERE line <> '' AND line <> 'category,sector,display_order,is_featured')
+SELECT {_CSV_FIELD.format(i=1)} AS category, {_CSV_FIELD.format(i=2)} AS sector,
+       CAST({_CSV_FIELD.format(i=3)} AS BIGINT) AS display_order,
+       CAST({_CSV_FIELD.format(i=4)} AS BOOLEAN) AS is_featured
+FROM f
+"""

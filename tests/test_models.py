@@ -14,6 +14,7 @@ CASES = [
     (J.join_market_dimension, J.OUTCOMES_WITH_DIMENSION_SQL),
     (J.join_snapshot_stats, J.OUTCOMES_WITH_STATS_SQL),
     (J.market_performance, J.MARKET_PERFORMANCE_SQL),
+    (J.write_partitioned_clustered, J.MART_BY_DAY_SQL),
 ]
 
 

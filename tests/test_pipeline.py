@@ -18,6 +18,7 @@ CASES = [
     (J.materialize_view, J.VIEW_AFTER_APPEND_SQL),
     (J.full_refresh_models, J.MODEL_ROW_COUNTS_SQL),
     (J.scheduled_run, J.SCHEDULED_RUN_SQL),
+    (J.load_csv_typed, J.CATEGORY_SECTORS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -95,3 +96,20 @@ def test_scheduled_rerun_changes_nothing(spark, sf_small):
     again = spark_rows(J.run_scheduled(wh, files, J.SCHEDULED_RUN_AT))
     assert_same_rows(again, first)
     assert wh.raw().count() == raw_rows and wh.read("mart").count() == mart_rows
+
+
+def test_csv_bad_value_fails(spark):
+    from marketlake.sources.csvfiles import CATEGORY_SECTORS, parse_csv_content
+    # Made-up file for the test: a non-numeric display order.
+    files = spark.createDataFrame([("category,sector,display_order,is_featured\nx,X,first,true\n",)], "content string")
+    with pytest.raises(Exception):
+        parse_csv_content(files, CATEGORY_SECTORS).collect()
+
+
+def test_csv_keeps_padding_quotes_and_repeats(spark, sf_small):
+    rows = J.load_csv_typed(spark, sf_small).collect()
+    cats = [r.category for r in rows]
+    assert " Sports " in cats and cats.count("crypto") == 2
+    assert any(r.sector == "Science, Tech" for r in rows)
+    weather = [r for r in rows if r.category == "weather"][0]
+    assert weather.sector is None and weather.is_featured is None

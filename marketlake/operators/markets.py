@@ -147,17 +147,45 @@ def join_snapshot_stats(outcomes: DataFrame, stats: DataFrame) -> DataFrame:
                     F.col("s.liquidity").alias("liquidity")))
 
 
-def build_mart(outcomes: DataFrame, stats: DataFrame, dimension: DataFrame) -> DataFrame:
+def build_mart(outcomes: DataFrame, stats: DataFrame, dimension: DataFrame,
+               stats_cover_outcomes: bool = False) -> DataFrame:
     """Dashboard mart: one row per outcomes-fact row.
 
-    Stats are joined first on (slug, time), a key without a hot value; the
-    dimension join on slug alone comes second, where adaptive execution either
-    broadcasts the measured dimension or splits the dominant market's
-    partition.
+    The slug join to the dimension is the skew-prone one: one market can
+    hold a large share of all outcome rows.  When every outcome's (slug,
+    time) has a stats row, as in a full build from the same history
+    (``stats_cover_outcomes``), the dimension is joined to the stats fact
+    instead, which has at most one row per market and snapshot, and the
+    outcome rows take stats and dimension columns in a single join on
+    (slug, time), a key without a hot value.  Otherwise the outcome rows
+    are joined to each side in turn and adaptive execution broadcasts the
+    measured dimension or splits the hot market's partition.
     """
     o = outcomes.alias("o")
-    s = stats.select("market_slug", "data_extracted_at", "total_volume", "liquidity").alias("s")
     d = dimension.select("market_slug", "market_title", "categories").alias("d")
+    if stats_cover_outcomes:
+        st = stats.select("market_slug", "data_extracted_at", "total_volume", "liquidity").alias("st")
+        sd = (st.join(d, F.col("st.market_slug") == F.col("d.market_slug"), "left")
+              .select(F.col("st.market_slug").alias("s_slug"),
+                      F.col("st.data_extracted_at").alias("s_time"),
+                      F.col("st.total_volume").alias("total_volume"),
+                      F.col("st.liquidity").alias("liquidity"),
+                      F.col("d.market_slug").alias("d_slug"),
+                      F.col("d.market_title").alias("market_title"),
+                      F.col("d.categories").alias("categories"))).alias("s")
+        joined = o.join(sd, (F.col("o.market_slug") == F.col("s.s_slug"))
+                        & (F.col("o.data_extracted_at") == F.col("s.s_time")), "left")
+        return joined.select(
+            F.col("s.d_slug").alias("market_slug"),
+            F.col("s.market_title").alias("market_title"),
+            F.when(F.col("s.d_slug").isNotNull(), flatten_categories("s.categories")).alias("categories_list"),
+            F.col("o.outcome_title").alias("outcome_title"),
+            F.col("o.probability").alias("probability"),
+            F.col("s.total_volume").alias("total_volume"),
+            F.col("s.liquidity").alias("liquidity"),
+            F.col("o.data_extracted_at").alias("data_extracted_at"),
+        ).select(*MART_COLUMNS)
+    s = stats.select("market_slug", "data_extracted_at", "total_volume", "liquidity").alias("s")
     with_stats = o.join(
         s,
         (F.col("o.market_slug") == F.col("s.market_slug"))
@@ -207,7 +235,8 @@ def market_performance(raw: DataFrame) -> DataFrame:
     staged = stage_markets(raw)
     return build_mart(outcomes_fact(explode_outcomes(staged)),
                       market_stats_fact(staged),
-                      market_dimension(staged))
+                      market_dimension(staged),
+                      stats_cover_outcomes=True)
 
 
 __all__ = [

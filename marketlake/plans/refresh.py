@@ -141,7 +141,8 @@ def full_refresh(wh: Warehouse, run_id: str = "full_refresh") -> DataFrame:
     replace_table(spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension"))
     write_partitioned_clustered(M.market_stats_fact(staged), wh.path("stats_fact"))
     write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(staged)), wh.path("outcomes_fact"))
-    mart = M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension())
+    mart = M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(),
+                        stats_cover_outcomes=True)
     write_partitioned_clustered(mart, wh.path("mart"))
     record_checks(wh, Q.quality_report(model_frames(wh)), run_id)
     counts = [(m, df.count()) for m, df in model_frames(wh).items()]

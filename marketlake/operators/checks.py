@@ -290,16 +290,39 @@ def check_id(model: str, test: str, columns: Sequence[str]) -> str:
     return f"{model}:{test}:{'+'.join(columns)}"
 
 
+_THRESHOLD_OPS = {">": "__gt__", ">=": "__ge__", "<": "__lt__", "<=": "__le__", "=": "__eq__",
+                  "==": "__eq__", "!=": "__ne__", "<>": "__ne__"}
+
+
+def _threshold(condition: str, failures: Column) -> Column:
+    """``failures`` tested against a condition such as ``'> 0'`` or ``'>= 10'``."""
+    text = condition.strip()
+    for op in sorted(_THRESHOLD_OPS, key=len, reverse=True):
+        if text.startswith(op):
+            value = float(text[len(op):].strip())
+            return getattr(failures, _THRESHOLD_OPS[op])(F.lit(value))
+    raise ValueError(f"unsupported threshold {condition!r}")
+
+
 def quality_report(models: dict[str, DataFrame], checks=PROJECT_CHECKS,
-                   where: dict[str, str] | None = None) -> DataFrame:
+                   where: dict[str, str] | None = None,
+                   thresholds: dict[str, tuple[str, str]] | None = None,
+                   severity: dict[str, str] | None = None) -> DataFrame:
     """One status row per check: check_id, model, test, failures, status.
 
     ``where`` optionally filters a model's rows before checking (for example
-    to check only the rows of one load).  All not-NULL checks of a model are
-    evaluated in a single aggregate; key checks are one grouped count each.
-    The result is one small lazy DataFrame; only its rows reach the driver.
+    to check only the rows of one load).  ``thresholds`` maps a check id to
+    ``(warn_if, error_if)`` conditions on the failure count (default
+    ``('> 0', '> 0')``); ``severity`` set to ``'warn'`` for a check caps its
+    status at ``warn``.  Status is ``error``, ``warn`` or ``pass``.
+
+    All not-NULL checks of a model are evaluated in a single aggregate; key
+    checks are one grouped count each.  The result is one small lazy
+    DataFrame; only its rows reach the driver.
     """
     where = where or {}
+    thresholds = thresholds or {}
+    severity = severity or {}
     parts = []
     by_model: dict[str, list] = {}
     for model, test, cols in checks:
@@ -328,8 +351,15 @@ def quality_report(models: dict[str, DataFrame], checks=PROJECT_CHECKS,
     union = reduce(DataFrame.unionByName, parts)
     spark = union.sparkSession
     meta_df = spark.createDataFrame(meta, "check_id string, model string, test string")
-    out = meta_df.join(union, "check_id", "left")
-    return out.select(
-        "check_id", "model", "test",
-        F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") > 0, F.lit("error")).otherwise(F.lit("pass")).alias("status"))
+    out = meta_df.join(union, "check_id", "left").withColumn("failures", F.col("failures").cast("bigint"))
+    status = F.lit("pass")
+    for cid, _, _ in meta:
+        warn_if, error_if = thresholds.get(cid, ("> 0", "> 0"))
+        is_cid = F.col("check_id") == F.lit(cid)
+        err = _threshold(error_if, F.col("failures"))
+        if severity.get(cid) == "warn":
+            err = F.lit(False)
+        status = (F.when(is_cid & err, F.lit("error"))
+                  .when(is_cid & _threshold(warn_if, F.col("failures")), F.lit("warn"))
+                  .otherwise(status))
+    return out.select("check_id", "model", "test", "failures", status.alias("status"))

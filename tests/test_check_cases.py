@@ -152,3 +152,17 @@ def test_quality_report_counts_and_status(spark):
                     "staging:not_null:data_extracted_at": (0, "pass"),
                     "dimension:unique:market_slug": (1, "error"),
                     "dimension:not_null:market_slug": (0, "pass")}
+
+
+def test_quality_report_thresholds(spark):
+    staged = spark.createDataFrame([(None, TS(2024, 1, 1))] * 3 + [("a", TS(2024, 1, 1))],
+                                   "market_slug string, data_extracted_at timestamp")
+    checks = [c for c in Q.PROJECT_CHECKS if c[0] == "staging"]
+    cid = "staging:not_null:market_slug"
+    def status(**kw):
+        return {r.check_id: r.status for r in Q.quality_report({"staging": staged}, checks, **kw).collect()}[cid]
+    assert status() == "error"
+    assert status(thresholds={cid: ("> 0", "> 5")}) == "warn"
+    assert status(thresholds={cid: ("> 3", "> 5")}) == "pass"
+    assert status(severity={cid: "warn"}) == "warn"
+    assert status(where={"staging": "market_slug IS NOT NULL"}) == "pass"

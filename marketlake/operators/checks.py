@@ -151,14 +151,19 @@ def check_sequential_values(df: DataFrame, column: str, interval: int = 1,
 
     Equal values fail; the first row of each group passes.  Each group is one
     window partition, so ``group_by`` should bound the group size (a market's
-    snapshots, for instance).
+    snapshots, for instance).  Without ``group_by`` the predecessor is found
+    per value range (``operators.ordered``), never in a single task.
     """
     from pyspark.sql import Window
 
     prev = previous_name or f"previous_{column}"
-    w = Window.partitionBy(*group_by).orderBy(F.col(column)) if group_by \
-        else Window.orderBy(F.col(column))
-    out = df.select(*group_by, column).withColumn(prev, F.lag(column).over(w))
+    if group_by:
+        w = Window.partitionBy(*group_by).orderBy(F.col(column))
+        out = df.select(*group_by, column).withColumn(prev, F.lag(column).over(w))
+    else:
+        from marketlake.operators.ordered import with_previous
+        out = with_previous(df.select(column), [column], [column], prefix="_p_") \
+            .withColumnRenamed(f"_p_{column}", prev)
     expected = (_shift(F.col(prev), datepart, int(interval)) if datepart
                 else F.col(prev) + F.lit(interval))
     return out.where(F.col(prev).isNotNull() & ~(F.col(column) == expected))
@@ -179,12 +184,15 @@ def check_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_by:
     if gaps not in ("allowed", "not_allowed", "required"):
         raise ValueError("gaps must be 'allowed', 'not_allowed' or 'required'")
     order_cols = [F.col(lower), F.col(upper), *[F.col(k) for k in keep]]
-    w = Window.partitionBy(*partition_by).orderBy(*order_cols) if partition_by \
-        else Window.orderBy(*order_cols)
     nxt = "next_" + lower
-    out = (df.select(*dict.fromkeys([*partition_by, *keep, lower, upper]))
-           .withColumn(nxt, F.lead(lower).over(w))
-           .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    base = df.select(*dict.fromkeys([*partition_by, *keep, lower, upper]))
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(*order_cols)
+        out = (base.withColumn(nxt, F.lead(lower).over(w))
+               .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    else:
+        from marketlake.operators.ordered import with_next
+        out = with_next(base, [lower, upper, *keep], [lower], prefix="next_")
     lo, hi, nx = F.col(lower), F.col(upper), F.col(nxt)
     inverted = (lo <= hi) if zero_length_range_allowed else (lo < hi)
     order = {"allowed": hi <= nx, "not_allowed": hi == nx, "required": hi < nx}[gaps]

@@ -166,3 +166,26 @@ def test_quality_report_thresholds(spark):
     assert status(thresholds={cid: ("> 3", "> 5")}) == "pass"
     assert status(severity={cid: "warn"}) == "warn"
     assert status(where={"staging": "market_slug IS NOT NULL"}) == "pass"
+
+
+def test_ungrouped_ordered_checks_match_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    values = [rnd.choice(range(0, 400, 2)) for _ in range(300)] + [None, None, 1000]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = sorted((r.v, r.previous_v) for r in Q.check_sequential_values(df, "v", 2).collect())
+    ordered = sorted(v for v in values if v is not None)
+    nulls = [v for v in values if v is None]
+    seq = nulls + ordered
+    want = sorted((b, a) for a, b in zip(seq, seq[1:]) if a is not None and b != a + 2)
+    assert got == want
+    spans = [(rnd.randint(0, 100), rnd.randint(0, 100)) for _ in range(200)]
+    rdf = spark.createDataFrame([(i, lo, hi) for i, (lo, hi) in enumerate(spans)], "id long, lo long, hi long")
+    got = {r.id for r in Q.check_exclusive_ranges(rdf, "lo", "hi", [], "allowed", True, keep=["id"]).collect()}
+    rows = sorted((lo, hi, i) for i, (lo, hi) in enumerate(spans))
+    want = set()
+    for k, (lo, hi, i) in enumerate(rows):
+        last = k == len(rows) - 1
+        if not lo <= hi or (not last and not hi <= rows[k + 1][0]):
+            want.add(i)
+    assert got == want

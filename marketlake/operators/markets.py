@@ -207,7 +207,7 @@ def build_mart(outcomes: DataFrame, stats: DataFrame, dimension: DataFrame,
 
 
 def build_mart_asof(outcomes: DataFrame, stats: DataFrame, dimension_asof: DataFrame,
-                    run_col: str) -> DataFrame:
+                    run_col: str, keep_run: bool = False) -> DataFrame:
     """Mart whose title and categories come from the dimension as of the run
     that wrote each outcome row (``dimension_asof`` is keyed by market and run)."""
     o = outcomes.alias("o")
@@ -227,6 +227,7 @@ def build_mart_asof(outcomes: DataFrame, stats: DataFrame, dimension_asof: DataF
         F.col("s.total_volume").alias("total_volume"),
         F.col("s.liquidity").alias("liquidity"),
         F.col("o.data_extracted_at").alias("data_extracted_at"),
+        *([F.col(f"o.{run_col}").alias(run_col)] if keep_run else []),
     )
 
 

@@ -115,10 +115,30 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_report(model_frames(wh))
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart an incremental refresh holds after every recorded load run."""
+def replay_models(spark: SparkSession, data_dir: str, label: str) -> tuple[Warehouse, dict]:
+    """Replay the recorded load runs of raw history into a new warehouse:
+    stores the facts and mart by day and the per-run check log."""
     prepare(spark)
-    return replay_incremental_refresh(read_table(spark, data_dir, "market_snapshots"))["mart"]
+    wh = Warehouse.create(spark, label)
+    out = replay_incremental_refresh(read_table(spark, data_dir, "market_snapshots"))
+    from marketlake.sources.tables import write_partitioned_clustered as store
+    for part in ("stats_fact", "outcomes_fact", "mart"):
+        store(out[part], wh.path(part))
+    out["checks"].write.mode("overwrite").parquet(wh.path("checks"))
+    return wh, out
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart an incremental refresh holds after every recorded load run
+    (stored with the facts and the per-run check log)."""
+    wh, _ = replay_models(spark, data_dir, "replay")
+    return wh.read("mart")
+
+
+def incremental_refresh_check_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of the fifteen checks for every replayed load run."""
+    wh, _ = replay_models(spark, data_dir, "replay_checks")
+    return wh.read("checks")
 
 
 def check_table_equality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -291,10 +291,13 @@ def replay_incremental_refresh(raw: DataFrame, run_col: str = "loaded_at") -> di
     table's mark before run r is the largest time of all rows loaded in
     earlier runs (over exploded outcome rows for the outcomes fact and the
     mart).  So a row reaches a fact exactly when its time exceeds that running
-    maximum.  The mart row of an outcome takes the dimension as of the run
-    that wrote it: the newest row of its market over all runs so far, a
-    per-market running maximum over one row per (market, run).
-    Returns the stats fact, outcomes fact, mart and a per-run check log.
+    maximum, and all rows of one key arrive in the same run.  The mart row of
+    an outcome takes the dimension as of the run that wrote it: the newest row
+    of its market over all runs so far, a per-market running maximum over one
+    row per (market, run).
+
+    Returns the stats fact, outcomes fact and mart, plus ``checks``: the
+    fifteen checks over each run's new rows, one row per run and check.
     """
     staged = raw.select(*[F.col(s).alias(d) for s, d in M.STAGING_NAMES.items()], run_col)
     exploded = (staged.select("market_slug", "data_extracted_at", run_col, F.inline("outcomes"))
@@ -304,7 +307,12 @@ def replay_incremental_refresh(raw: DataFrame, run_col: str = "loaded_at") -> di
                            run_col, "data_extracted_at")
     outcome_rows = _accepted(exploded, _running_mark(exploded, run_col, "data_extracted_at"),
                              run_col, "data_extracted_at")
-    stats = M.market_stats_fact(stats_rows)
+    stats_run = (stats_rows.groupBy("market_slug", "data_extracted_at")
+                 .agg(F.max("total_volume").alias("total_volume"),
+                      F.max("volume_last_24h").alias("volume_last_24h"),
+                      F.max("liquidity").alias("liquidity"),
+                      F.first(run_col).alias(run_col)))
+    stats = stats_run.select("market_slug", "total_volume", "volume_last_24h", "liquidity", "data_extracted_at")
     outcomes = (outcome_rows.groupBy("market_slug", "outcome_title", "data_extracted_at")
                 .agg(F.max("probability").alias("probability"),
                      F.max("day_change").alias("day_change"),
@@ -314,5 +322,51 @@ def replay_incremental_refresh(raw: DataFrame, run_col: str = "loaded_at") -> di
     dim_asof = per_run.select("market_slug", run_col, F.max("latest").over(w).alias("latest")).select(
         "market_slug", run_col, F.col("latest.market_title").alias("market_title"),
         F.col("latest.categories").alias("categories"))
-    mart = M.build_mart_asof(outcomes, stats, dim_asof, run_col)
-    return {"stats_fact": stats, "outcomes_fact": outcomes.drop(run_col), "mart": mart}
+    mart_run = M.build_mart_asof(outcomes, stats, dim_asof, run_col, keep_run=True)
+    mart = mart_run.drop(run_col)
+    checks = _replay_checks(staged, per_run, stats_run, outcomes, mart_run, run_col)
+    return {"stats_fact": stats, "outcomes_fact": outcomes.drop(run_col).select(
+        "market_slug", "outcome_title", "probability", "day_change", "data_extracted_at"),
+        "mart": mart, "checks": checks}
+
+
+def _replay_checks(staged: DataFrame, per_run: DataFrame, stats: DataFrame, outcomes: DataFrame,
+                   mart: DataFrame, run_col: str) -> DataFrame:
+    """The fifteen checks over the rows each run adds, one row per run and check.
+
+    The dimension of a run holds one row per market loaded so far, so its
+    NULL-slug check fails from the first run that loaded a NULL slug on.
+    """
+    frames = {"staging": staged, "stats_fact": stats, "outcomes_fact": outcomes, "mart": mart}
+    parts = []
+    for model, test, cols in Q.PROJECT_CHECKS:
+        cid = Q.check_id(model, test, cols)
+        if model == "dimension":
+            if test == "not_null":
+                seen = (per_run.groupBy(run_col)
+                        .agg(F.max(F.col("market_slug").isNull().cast("int")).alias("_null")))
+                wr = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, 0)
+                parts.append(seen.select(run_col, F.lit(cid).alias("check_id"),
+                                         F.max("_null").over(wr).cast("bigint").alias("failures")))
+            continue
+        df = frames[model]
+        if test == "not_null":
+            counts = df.groupBy(run_col).agg(F.count_if(F.col(cols[0]).isNull()).alias("failures"))
+        else:
+            counts = (df.groupBy(run_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > 1).groupBy(run_col).agg(F.count(F.lit(1)).alias("failures")))
+        parts.append(counts.select(run_col, F.lit(cid).alias("check_id"), F.col("failures").cast("bigint")))
+    from functools import reduce
+    found = reduce(DataFrame.unionByName, parts)
+    ids = [Q.check_id(m, t, c) for m, t, c in Q.PROJECT_CHECKS]
+    meta = {Q.check_id(m, t, c): (m, t) for m, t, c in Q.PROJECT_CHECKS}
+    runs = staged.select(run_col).distinct()
+    grid = runs.select(run_col, F.explode(F.array(*[F.lit(i) for i in ids])).alias("check_id"))
+    model_of = F.element_at(F.create_map(*[x for i in ids for x in (F.lit(i), F.lit(meta[i][0]))]),
+                            F.col("check_id"))
+    test_of = F.element_at(F.create_map(*[x for i in ids for x in (F.lit(i), F.lit(meta[i][1]))]),
+                           F.col("check_id"))
+    out = grid.join(found, [run_col, "check_id"], "left").select(
+        F.col(run_col).alias("run"), "check_id", model_of.alias("model"), test_of.alias("test"),
+        F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+    return out.withColumn("status", F.when(F.col("failures") > 0, "error").otherwise("pass"))

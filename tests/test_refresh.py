@@ -137,3 +137,19 @@ def test_replay_equals_sequential_runs(spark, odd_dir):
     cols = ["market_slug", "total_volume", "volume_last_24h", "liquidity", "data_extracted_at"]
     assert {tuple(r) for r in wh.read("stats_fact").select(*cols).collect()} == \
         {tuple(r) for r in replay["stats_fact"].select(*cols).collect()}
+
+
+def test_replay_check_log_matches_physical_runs(spark, batches):
+    b1, b2 = batches
+    out = replay_incremental_refresh(b1.unionByName(b2))
+    log = {(r.run, r.check_id): r.failures for r in out["checks"].collect()}
+    assert len(log) == 30
+    assert all(v == 0 for v in log.values())
+    bad = b1.unionByName(b2).withColumn("slug", F.when(F.col("slug") == "c", None).otherwise(F.col("slug")))
+    log = {(r.run, r.check_id): r.failures for r in replay_incremental_refresh(bad)["checks"].collect()}
+    first, second = sorted({k[0] for k in log})
+    assert log[(first, "staging:not_null:market_slug")] == 1
+    assert log[(second, "staging:not_null:market_slug")] == 0
+    assert log[(first, "dimension:not_null:market_slug")] == 1
+    assert log[(second, "dimension:not_null:market_slug")] == 1
+    assert log[(first, "stats_fact:not_null:market_slug")] == 1

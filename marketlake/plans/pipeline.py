@@ -266,3 +266,50 @@ SELECT {_CSV_FIELD.format(i=1)} AS category, {_CSV_FIELD.format(i=2)} AS sector,
        CAST({_CSV_FIELD.format(i=4)} AS BOOLEAN) AS is_featured
 FROM f
 """
+
+INCREMENTAL_MART_SQL = """
+WITH s AS (
+  SELECT slug AS market_slug, title AS market_title, url AS market_url,
+         coalesce(categories, []::VARCHAR[]) AS categories, volume, liquidity, outcomes,
+         extraction_timestamp AS ts, loaded_at AS run
+  FROM market_snapshots),
+marks AS (
+  SELECT run, max(m) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM (SELECT run, max(ts) AS m FROM s GROUP BY run)),
+stats AS (
+  SELECT market_slug, ts, max(volume) AS total_volume, max(liquidity) AS liquidity
+  FROM s JOIN marks USING (run) WHERE mark IS NULL OR ts > mark GROUP BY market_slug, ts),
+ex AS (SELECT market_slug, ts, run, UNNEST(outcomes) AS o FROM s),
+exmarks AS (
+  SELECT run, max(m) OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+  FROM (SELECT run, max(ts) AS m FROM ex GROUP BY run)),
+oc AS (
+  SELECT market_slug, o.title AS outcome_title, ts, max(o.probability) AS probability, min(run) AS run
+  FROM ex JOIN exmarks USING (run) WHERE mark IS NULL OR ts > mark
+  GROUP BY market_slug, o.title, ts),
+keys AS (SELECT DISTINCT market_slug, run FROM oc WHERE market_slug IS NOT NULL),
+dim AS (
+  SELECT market_slug, run, market_title, categories FROM (
+    SELECT k.market_slug, k.run, s.market_title, s.categories,
+           row_number() OVER (PARTITION BY k.market_slug, k.run
+                              ORDER BY s.ts DESC, s.market_title DESC NULLS LAST,
+                                       s.market_url DESC NULLS LAST, s.categories DESC) AS rn
+    FROM keys k JOIN s ON s.market_slug = k.market_slug AND s.run <= k.run)
+  WHERE rn = 1)
+SELECT d.market_slug, d.market_title,
+       CASE WHEN d.market_slug IS NOT NULL THEN array_to_string(d.categories, ', ') END AS categories_list,
+       oc.outcome_title, oc.probability, st.total_volume, st.liquidity, oc.ts AS data_extracted_at
+FROM oc
+LEFT JOIN stats st ON st.market_slug = oc.market_slug AND st.ts = oc.ts
+LEFT JOIN dim d ON d.market_slug = oc.market_slug AND d.run = oc.run
+"""
+
+INCREMENTAL_VS_FULL_SQL = f"""
+WITH a AS (SELECT DISTINCT market_slug, outcome_title, data_extracted_at, probability
+           FROM ({INCREMENTAL_MART_SQL})),
+b AS (SELECT DISTINCT market_slug, outcome_title, data_extracted_at, probability
+      FROM ({MARKET_PERFORMANCE_SQL}))
+SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+"""

@@ -19,6 +19,8 @@ CASES = [
     (J.full_refresh_models, J.MODEL_ROW_COUNTS_SQL),
     (J.scheduled_run, J.SCHEDULED_RUN_SQL),
     (J.load_csv_typed, J.CATEGORY_SECTORS_SQL),
+    (J.incremental_refresh, J.INCREMENTAL_MART_SQL),
+    (J.check_table_equality, J.INCREMENTAL_VS_FULL_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -28,7 +30,10 @@ def test_pipeline_matches_reference_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sf_small, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:3], ids=IDS[:3])
+ODD = CASES[:3] + CASES[-2:]
+
+
+@pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
 def test_pipeline_on_odd_payloads(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 

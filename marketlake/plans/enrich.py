@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
 from marketlake.operators import markets as M
-from marketlake.plans.models import OUTCOME_ROWS_SQL, OUTCOMES_FACT_SQL, STATS_FACT_SQL, snapshots, staged
+from marketlake.plans.models import OUTCOMES_FACT_SQL, STATS_FACT_SQL, snapshots, staged
 
 # Parameters of the probability histogram: range [0, 1) in eight buckets.
 PROBABILITY_BUCKETS = (0.0, 1.0, 8)

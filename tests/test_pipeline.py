@@ -8,7 +8,7 @@ from marketlake.plans.refresh import Warehouse, full_refresh, load_raw
 from marketlake.sources import payloads as P
 from marketlake.sources.lake import read_lake
 from marketlake.sources.tables import read_table
-from tests.oracle import assert_same, assert_same_rows, duck_rows, spark_rows
+from tests.oracle import assert_same, assert_same_rows, spark_rows
 
 CASES = [
     (J.stamp_snapshot_time, J.FILE_STAMPS_SQL),

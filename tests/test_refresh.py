@@ -6,8 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.operators import markets as M
-from marketlake.plans.refresh import Warehouse, full_refresh, incremental_run, replay_incremental_refresh
+from marketlake.plans.refresh import Warehouse, full_refresh, incremental_run, load_raw, replay_incremental_refresh
 from marketlake.schemas import RAW
 from marketlake.sources.tables import read_table
 
@@ -34,7 +33,8 @@ BATCH2 = [
     row("a", "A v2", 130.0, 25.0, 65.0, ["politics", "world"], [("Yes", 0.8, 0.1)], T3, L2),
     row("b", "B", 999.0, 1.0, 5.0, None, [("Yes", 0.9, 0.0)], T1, L2),
 ]
-NAIVE = lambda t: t.astimezone(UTC).replace(tzinfo=None)
+def NAIVE(t):
+    return t.astimezone(UTC).replace(tzinfo=None)
 EXPECTED_INCREMENTAL = {
     ("a", "A v1", "politics, world", "Yes", 0.6, 100.0, 55.0, NAIVE(T1)),
     ("a", "A v1", "politics, world", "No", 0.4, 100.0, 55.0, NAIVE(T1)),
@@ -45,10 +45,6 @@ EXPECTED_INCREMENTAL = {
 }
 
 
-def rows_of(df):
-    return {tuple(r) for r in df.select(*M.MART_COLUMNS if hasattr(M, "MART_COLUMNS") else df.columns).collect()}
-
-
 def mart_set(df):
     cols = ["market_slug", "market_title", "categories_list", "outcome_title", "probability",
             "total_volume", "liquidity", "data_extracted_at"]
@@ -87,7 +83,6 @@ def test_replay_matches_worked_example(spark, batches):
 def test_full_refresh_applies_latest_attributes(spark, batches):
     b1, b2 = batches
     wh = Warehouse.create(spark, "test-full")
-    from marketlake.plans.refresh import load_raw
     load_raw(wh, b1.unionByName(b2))
     counts = {r.model: r.rows for r in full_refresh(wh).collect()}
     assert counts == {"staging": 7, "dimension": 3, "stats_fact": 5, "outcomes_fact": 6, "mart": 6}

@@ -80,11 +80,23 @@ def url_source_breakdown(dimension: DataFrame, parameter: str = "utm_source") ->
             .groupBy(parameter).agg(F.count(F.lit(1)).alias("markets")))
 
 
+def selected_markets(raw: DataFrame, markets: DataFrame) -> DataFrame:
+    """Raw rows of the markets listed in ``markets.market_slug`` (exact match).
+
+    Every model row of a market depends only on that market's raw rows, so
+    restricting raw first lets a chart over a few markets read and aggregate
+    only their rows.  The selection is a semi-join, so it can be any size.
+    """
+    keys = markets.select(F.col("market_slug").alias("_sel")).where(F.col("_sel").isNotNull()).distinct()
+    return raw.join(keys, raw["slug"] == keys["_sel"], "left_semi")
+
+
 def daily_outcome_probability(mart: DataFrame, markets: DataFrame) -> DataFrame:
     """Daily mean and last probability per outcome of the selected markets.
 
     ``markets`` holds the selected slugs in column ``market_slug``; it is
-    semi-joined, so the selection can be any size.
+    semi-joined, so the selection can be any size.  Build ``mart`` from
+    ``selected_markets`` raw rows to avoid computing other markets at all.
     """
     picked = mart.join(markets.select("market_slug").where(F.col("market_slug").isNotNull()).distinct(),
                        "market_slug", "left_semi")

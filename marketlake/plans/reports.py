@@ -36,8 +36,9 @@ def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_outcome_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily probability series of the watch-listed markets (mean and last value)."""
-    mart = M.market_performance(snapshots(spark, data_dir))
-    return R.daily_outcome_probability(mart, watchlist(spark, data_dir))
+    selection = watchlist(spark, data_dir)
+    mart = M.market_performance(R.selected_markets(snapshots(spark, data_dir), selection))
+    return R.daily_outcome_probability(mart, selection)
 
 
 def volume_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

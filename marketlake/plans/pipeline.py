@@ -23,7 +23,7 @@ from marketlake.plans.refresh import (
 from marketlake.session import new_location, prepare
 from marketlake.sources import payloads as P
 from marketlake.sources import lake as L
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import RunLock, read_table
 
 # Logical time of the scheduled run the pipeline job performs.
 SCHEDULED_RUN_AT = dt.datetime(2025, 3, 17, 10, 0, tzinfo=dt.timezone.utc)
@@ -162,13 +162,21 @@ def scheduled_run(spark: SparkSession, data_dir: str, run_at: dt.datetime = SCHE
     return run_scheduled(wh, landed(spark, data_dir), run_at)
 
 
-def run_scheduled(wh: Warehouse, files: DataFrame, run_at: dt.datetime) -> DataFrame:
-    """Apply the scheduled run at ``run_at`` to a warehouse; rerunning is a no-op."""
+def run_scheduled(wh: Warehouse, files: DataFrame, run_at: dt.datetime,
+                  retry_delay_seconds: float = 120.0) -> DataFrame:
+    """Apply the scheduled run at ``run_at`` to a warehouse.
+
+    Only files stamped with ``run_at`` are taken (missed earlier slots are not
+    caught up), one run holds the warehouse lock at a time, each step is
+    retried once after ``retry_delay_seconds``, and rerunning a completed run
+    changes nothing.  Returns the mart rows of the run's snapshot time.
+    """
     run_id = run_at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     mine = files.join(P.stamp_snapshot_time(files).where(F.col("run_id") == run_id)
                       .select(F.col("source_file").alias("file_path")), "file_path", "left_semi")
-    rows, _ = with_retry(lambda: ingest(mine, wh.path("landing")))
-    with_retry(lambda: incremental_run(wh, rows, run_id))
+    with RunLock(wh.spark, wh.path("_run.lock")):
+        rows, _ = with_retry(lambda: ingest(mine, wh.path("landing")), delay_seconds=retry_delay_seconds)
+        with_retry(lambda: incremental_run(wh, rows, run_id), delay_seconds=retry_delay_seconds)
     return wh.read("mart").where(F.col("data_extracted_at") == F.lit(run_at))
 
 

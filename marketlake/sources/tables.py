@@ -35,6 +35,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+class RunLock:
+    """Exclusive lock held by one run: a marker file created atomically.
+
+    Creating the marker fails if it exists, so a second run refuses to start
+    while the first holds it.  The run removes only the marker it created.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._held = False
+
+    def __enter__(self) -> "RunLock":
+        if not self._fs.createNewFile(self._path):
+            raise RuntimeError(f"another run holds {self._path.toString()}")
+        self._held = True
+        return self
+
+    def __exit__(self, *exc) -> None:
+        if self._held:
+            self._fs.delete(self._path, False)
+            self._held = False
+
+
 def with_day(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(DAY, utc_date(time_col))
 

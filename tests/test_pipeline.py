@@ -118,3 +118,28 @@ def test_csv_keeps_padding_quotes_and_repeats(spark, sf_small):
     assert any(r.sector == "Science, Tech" for r in rows)
     weather = [r for r in rows if r.category == "weather"][0]
     assert weather.sector is None and weather.is_featured is None
+
+
+def test_run_lock_is_exclusive(spark, tmp_path):
+    from marketlake.sources.tables import RunLock
+    path = str(tmp_path / "run.lock")
+    with RunLock(spark, path):
+        with pytest.raises(RuntimeError):
+            with RunLock(spark, path):
+                pass
+    with RunLock(spark, path):
+        pass
+
+
+def test_retry_runs_a_failed_step_again():
+    from marketlake.plans.refresh import with_retry
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) == 1:
+            raise OSError("transient")
+        return "done"
+    assert with_retry(flaky, retries=1, delay_seconds=0) == "done" and len(calls) == 2
+    with pytest.raises(OSError):
+        with_retry(lambda: (_ for _ in ()).throw(OSError("always")), retries=1, delay_seconds=0)

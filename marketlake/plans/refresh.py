@@ -18,6 +18,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -119,33 +120,59 @@ def record_checks(wh: Warehouse, report: DataFrame, run_id: str) -> list:
     return rows
 
 
-def model_frames(wh: Warehouse) -> dict[str, DataFrame]:
-    return {
+def model_frames(wh: Warehouse, with_mart: bool = True) -> dict[str, DataFrame]:
+    frames = {
         "staging": wh.spark.table(wh.define_staging_view()),
         "dimension": wh.dimension(),
         "stats_fact": wh.read("stats_fact"),
         "outcomes_fact": wh.read("outcomes_fact"),
-        "mart": wh.read("mart"),
     }
+    if with_mart:
+        frames["mart"] = wh.read("mart")
+    return frames
 
 
-def full_refresh(wh: Warehouse, run_id: str = "full_refresh") -> DataFrame:
+def run_concurrently(*steps: Callable[[], object], threads: int = 4) -> list:
+    """Run independent Spark jobs from several threads so they share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(steps)))) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]
+
+
+def full_refresh(wh: Warehouse, run_id: str = "full_refresh", on_error: str = "record",
+                 threads: int = 4) -> DataFrame:
     """Rebuild every model from the whole raw history, then run the checks.
 
-    Targets are replaced, not merged.  The mart is built from the stored
-    facts and dimension, so the raw history is aggregated once per fact.
-    Returns one row per model with its row count.
+    Targets are replaced, not merged.  The dimension and the two facts do not
+    depend on each other and are built concurrently; the mart is then built
+    from the stored facts and dimension, so raw history is aggregated once per
+    model.  With ``on_error="stop"`` a failing staging, dimension or fact
+    check stops the refresh before the mart is written.  Returns one row per
+    model with its row count.
     """
+    if on_error not in ("record", "stop"):
+        raise ValueError("on_error must be 'record' or 'stop'")
     spark = wh.spark
     staged = spark.table(wh.define_staging_view())
-    replace_table(spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension"))
-    write_partitioned_clustered(M.market_stats_fact(staged), wh.path("stats_fact"))
-    write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(staged)), wh.path("outcomes_fact"))
+    run_concurrently(
+        lambda: replace_table(spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension")),
+        lambda: write_partitioned_clustered(M.market_stats_fact(staged), wh.path("stats_fact")),
+        lambda: write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(staged)),
+                                            wh.path("outcomes_fact")),
+        threads=threads)
+    if on_error == "stop":
+        upstream = {k: v for k, v in model_frames(wh, with_mart=False).items()}
+        early = Q.quality_report(upstream, [c for c in Q.PROJECT_CHECKS if c[0] != "mart"]).collect()
+        bad = [r.check_id for r in early if r.status == "error"]
+        if bad:
+            record_checks(wh, spark.createDataFrame(early), run_id)
+            raise RuntimeError(f"full refresh stopped before the mart by failing checks: {bad}")
     mart = M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(),
                         stats_cover_outcomes=True)
     write_partitioned_clustered(mart, wh.path("mart"))
-    record_checks(wh, Q.quality_report(model_frames(wh)), run_id)
-    counts = [(m, df.count()) for m, df in model_frames(wh).items()]
+    frames = model_frames(wh)
+    record_checks(wh, Q.quality_report(frames), run_id)
+    counts = run_concurrently(*[(lambda m=m, df=df: (m, df.count())) for m, df in frames.items()],
+                              threads=threads)
     return spark.createDataFrame(counts, "model string, rows bigint")
 
 
@@ -223,10 +250,13 @@ def incremental_run(wh: Warehouse, new_rows: DataFrame | None, run_id: str,
         {"stats_fact": new_stats, "outcomes_fact": new_outcomes},
         [c for c in Q.PROJECT_CHECKS if c[0] in ("stats_fact", "outcomes_fact")]).collect()
     stop_if_failed(fact_report, {"stats_fact", "outcomes_fact"})
+    steps = []
     if not new_stats.isEmpty():
-        merge_upsert(spark, new_stats, wh.path("stats_fact"), STATS_KEY)
+        steps.append(lambda: merge_upsert(spark, new_stats, wh.path("stats_fact"), STATS_KEY))
     if not new_outcomes.isEmpty():
-        merge_upsert(spark, new_outcomes, wh.path("outcomes_fact"), OUTCOMES_KEY)
+        steps.append(lambda: merge_upsert(spark, new_outcomes, wh.path("outcomes_fact"), OUTCOMES_KEY))
+    if steps:
+        run_concurrently(*steps)
     # Mart.
     mart_mark = marks["mart"]
     o = high_water_mark_filter(wh.read("outcomes_fact", keep_day=True), mart_mark).drop(DAY) \

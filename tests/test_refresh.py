@@ -148,3 +148,13 @@ def test_replay_check_log_matches_physical_runs(spark, batches):
     assert log[(first, "dimension:not_null:market_slug")] == 1
     assert log[(second, "dimension:not_null:market_slug")] == 1
     assert log[(first, "stats_fact:not_null:market_slug")] == 1
+
+
+def test_full_refresh_can_stop_before_the_mart(spark, batches):
+    b1, _ = batches
+    wh = Warehouse.create(spark, "test-stop")
+    load_raw(wh, b1.withColumn("slug", F.lit(None).cast("string")))
+    with pytest.raises(RuntimeError):
+        full_refresh(wh, on_error="stop")
+    assert not wh.exists("mart")
+    assert wh.checks_log().where(F.col("status") == "error").count() > 0

@@ -120,11 +120,14 @@ def replay_models(spark: SparkSession, data_dir: str, label: str) -> tuple[Wareh
     stores the facts and mart by day and the per-run check log."""
     prepare(spark)
     wh = Warehouse.create(spark, label)
-    out = replay_incremental_refresh(read_table(spark, data_dir, "market_snapshots"))
+    from marketlake.sources.tables import materialize
+    out = replay_incremental_refresh(read_table(spark, data_dir, "market_snapshots"),
+                                     store=lambda df, name: materialize(df, wh.path(f"work/{name}")))
+    from marketlake.plans.refresh import run_concurrently
     from marketlake.sources.tables import write_partitioned_clustered as store
-    for part in ("stats_fact", "outcomes_fact", "mart"):
-        store(out[part], wh.path(part))
-    out["checks"].write.mode("overwrite").parquet(wh.path("checks"))
+    run_concurrently(
+        *[(lambda p=part: store(out[p], wh.path(p))) for part in ("stats_fact", "outcomes_fact", "mart")],
+        lambda: out["checks"].write.mode("overwrite").parquet(wh.path("checks")))
     return wh, out
 
 

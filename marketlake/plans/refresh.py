@@ -312,7 +312,9 @@ def _accepted(rows: DataFrame, marks: DataFrame, run_col: str, time_col: str) ->
             .drop("_mark"))
 
 
-def replay_incremental_refresh(raw: DataFrame, run_col: str = "loaded_at") -> dict[str, DataFrame]:
+def replay_incremental_refresh(raw: DataFrame, run_col: str = "loaded_at",
+                               store: Callable[[DataFrame, str], DataFrame] | None = None
+                               ) -> dict[str, DataFrame]:
     """The models an incremental refresh would hold after applying every load
     run of ``raw`` in ``run_col`` order, computed in one set-based pass.
 
@@ -328,6 +330,9 @@ def replay_incremental_refresh(raw: DataFrame, run_col: str = "loaded_at") -> di
 
     Returns the stats fact, outcomes fact and mart, plus ``checks``: the
     fifteen checks over each run's new rows, one row per run and check.
+    ``store(df, name)``, when given, stores the run-tagged facts and mart
+    once (returning the stored copy) so the models and the check log are
+    derived from stored tables instead of recomputing the replay.
     """
     staged = raw.select(*[F.col(s).alias(d) for s, d in M.STAGING_NAMES.items()], run_col)
     exploded = (staged.select("market_slug", "data_extracted_at", run_col, F.inline("outcomes"))
@@ -342,22 +347,38 @@ def replay_incremental_refresh(raw: DataFrame, run_col: str = "loaded_at") -> di
                       F.max("volume_last_24h").alias("volume_last_24h"),
                       F.max("liquidity").alias("liquidity"),
                       F.first(run_col).alias(run_col)))
-    stats = stats_run.select("market_slug", "total_volume", "volume_last_24h", "liquidity", "data_extracted_at")
     outcomes = (outcome_rows.groupBy("market_slug", "outcome_title", "data_extracted_at")
                 .agg(F.max("probability").alias("probability"),
                      F.max("day_change").alias("day_change"),
                      F.first(run_col).alias(run_col)))
+    if store is not None:
+        stats_run, outcomes = run_concurrently(lambda: store(stats_run, "stats_run"),
+                                               lambda: store(outcomes, "outcomes_run"))
+    stats = stats_run.select("market_slug", "total_volume", "volume_last_24h", "liquidity", "data_extracted_at")
     per_run = M.latest_market_attributes(staged, "market_slug", run_col)
     w = Window.partitionBy("market_slug").orderBy(run_col).rowsBetween(Window.unboundedPreceding, 0)
     dim_asof = per_run.select("market_slug", run_col, F.max("latest").over(w).alias("latest")).select(
         "market_slug", run_col, F.col("latest.market_title").alias("market_title"),
         F.col("latest.categories").alias("categories"))
     mart_run = M.build_mart_asof(outcomes, stats, dim_asof, run_col, keep_run=True)
-    mart = mart_run.drop(run_col)
-    checks = _replay_checks(staged, per_run, stats_run, outcomes, mart_run, run_col)
-    return {"stats_fact": stats, "outcomes_fact": outcomes.drop(run_col).select(
-        "market_slug", "outcome_title", "probability", "day_change", "data_extracted_at"),
-        "mart": mart, "checks": checks}
+    if store is not None:
+        mart_run = store(mart_run, "mart_run")
+    parts = {"staged": staged, "per_run": per_run, "stats_run": stats_run,
+             "outcomes_run": outcomes, "mart_run": mart_run}
+    return replay_outputs(parts, run_col)
+
+
+def replay_outputs(parts: dict[str, DataFrame], run_col: str = "loaded_at") -> dict[str, DataFrame]:
+    """Models and per-run check log from the run-tagged replay parts."""
+    return {
+        "stats_fact": parts["stats_run"].select(
+            "market_slug", "total_volume", "volume_last_24h", "liquidity", "data_extracted_at"),
+        "outcomes_fact": parts["outcomes_run"].select(
+            "market_slug", "outcome_title", "probability", "day_change", "data_extracted_at"),
+        "mart": parts["mart_run"].drop(run_col),
+        "checks": _replay_checks(parts["staged"], parts["per_run"], parts["stats_run"],
+                                 parts["outcomes_run"], parts["mart_run"], run_col),
+    }
 
 
 def _replay_checks(staged: DataFrame, per_run: DataFrame, stats: DataFrame, outcomes: DataFrame,

@@ -22,9 +22,22 @@ from marketlake.schemas import RAW, RAW_COLUMNS
 DAY = "extracted_date"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder holding one ``<name>.parquet`` per table."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from a folder holding one ``<name>.parquet`` per table.
+
+    With ``spread``, an input that yields fewer scan splits than the
+    session's default parallelism (a small file with few row groups) is
+    redistributed so every core takes part; a large table already has more
+    splits than cores and is left alone.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if its scan has fewer splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -95,10 +95,13 @@ def test_scheduled_rerun_changes_nothing(spark, sf_small):
     load_raw(wh, read_table(spark, sf_small, "market_snapshots"))
     full_refresh(wh)
     files = read_table(spark, sf_small, "landed_payloads")
-    first = spark_rows(J.run_scheduled(wh, files, J.SCHEDULED_RUN_AT))
+    stamps = P.stamp_snapshot_time(files).where("run_id IS NOT NULL").orderBy(F.desc("extraction_timestamp"))
+    slot = stamps.first().extraction_timestamp.replace(tzinfo=dt.timezone.utc)
+    first = spark_rows(J.run_scheduled(wh, files, slot))
+    assert len(first) > 0
     raw_rows = wh.raw().count()
     mart_rows = wh.read("mart").count()
-    again = spark_rows(J.run_scheduled(wh, files, J.SCHEDULED_RUN_AT))
+    again = spark_rows(J.run_scheduled(wh, files, slot))
     assert_same_rows(again, first)
     assert wh.raw().count() == raw_rows and wh.read("mart").count() == mart_rows
 

@@ -298,12 +298,13 @@ def with_retry(step: Callable[[], object], retries: int = 1, delay_seconds: floa
 def _running_mark(rows: DataFrame, run_col: str, time_col: str) -> DataFrame:
     """Per run: the largest ``time_col`` over all strictly earlier runs.
 
-    The window runs over one row per load run, a table bounded by the
-    number of loads, not by the data volume.
+    Computed over one row per load run, per range of runs (see
+    ``operators.ordered.running_max``), so a long load history never sits in
+    one task.
     """
+    from marketlake.operators.ordered import running_max
     per_run = rows.groupBy(run_col).agg(F.max(time_col).alias("_run_max"))
-    w = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_run.select(run_col, F.max("_run_max").over(w).alias("_mark"))
+    return running_max(per_run, run_col, "_run_max", "_mark").select(run_col, "_mark")
 
 
 def _accepted(rows: DataFrame, marks: DataFrame, run_col: str, time_col: str) -> DataFrame:
@@ -394,11 +395,12 @@ def _replay_checks(staged: DataFrame, per_run: DataFrame, stats: DataFrame, outc
         cid = Q.check_id(model, test, cols)
         if model == "dimension":
             if test == "not_null":
+                from marketlake.operators.ordered import running_max
                 seen = (per_run.groupBy(run_col)
                         .agg(F.max(F.col("market_slug").isNull().cast("int")).alias("_null")))
-                wr = Window.orderBy(run_col).rowsBetween(Window.unboundedPreceding, 0)
+                seen = running_max(seen, run_col, "_null", "_seen", inclusive=True)
                 parts.append(seen.select(run_col, F.lit(cid).alias("check_id"),
-                                         F.max("_null").over(wr).cast("bigint").alias("failures")))
+                                         F.col("_seen").cast("bigint").alias("failures")))
             continue
         df = frames[model]
         if test == "not_null":

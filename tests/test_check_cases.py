@@ -189,3 +189,18 @@ def test_ungrouped_ordered_checks_match_brute_force(spark):
         if not lo <= hi or (not last and not hi <= rows[k + 1][0]):
             want.add(i)
     assert got == want
+
+
+def test_running_max_matches_brute_force(spark):
+    import random
+    from marketlake.operators.ordered import running_max
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice([None] + list(range(50)))) for i in range(400)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = {r.k: (r.before, r.upto) for r in running_max(
+        running_max(df, "k", "v", "before"), "k", "v", "upto", inclusive=True).collect()}
+    best = None
+    for k, v in rows:
+        upto = v if best is None else (best if v is None else max(best, v))
+        assert got[k] == (best, upto)
+        best = upto

@@ -204,3 +204,6 @@ def test_running_max_matches_brute_force(spark):
         upto = v if best is None else (best if v is None else max(best, v))
         assert got[k] == (best, upto)
         best = upto
+    text = df.withColumn("k", F.format_string("%05d", "k"))
+    got_text = {int(r.k): r.before for r in running_max(text, "k", "v", "before").collect()}
+    assert got_text == {k: b for k, (b, _) in got.items()}

@@ -120,22 +120,26 @@ def replay_models(spark: SparkSession, data_dir: str, label: str) -> tuple[Wareh
     stores the facts and mart by day and the per-run check log."""
     prepare(spark)
     wh = Warehouse.create(spark, label)
-    from marketlake.sources.tables import materialize
-    out = replay_incremental_refresh(read_table(spark, data_dir, "market_snapshots"),
-                                     store=lambda df, name: materialize(df, wh.path(f"work/{name}")))
-    from marketlake.plans.refresh import run_concurrently
-    from marketlake.sources.tables import write_partitioned_clustered as store
-    run_concurrently(
-        *[(lambda p=part: store(out[p], wh.path(p))) for part in ("stats_fact", "outcomes_fact", "mart")],
-        lambda: out["checks"].write.mode("overwrite").parquet(wh.path("checks")))
+    from marketlake.sources.tables import read_partitioned, write_partitioned_clustered
+    tables = {"stats_run": "stats_fact", "outcomes_run": "outcomes_fact", "mart_run": "mart"}
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        # Each model is stored once, by day and market, with the load run
+        # (loaded_at) that wrote each row.
+        path = wh.path(tables[name])
+        write_partitioned_clustered(df, path)
+        return read_partitioned(spark, path)
+
+    out = replay_incremental_refresh(read_table(spark, data_dir, "market_snapshots"), store=store)
+    out["checks"].write.mode("overwrite").parquet(wh.path("checks"))
     return wh, out
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart an incremental refresh holds after every recorded load run
     (stored with the facts and the per-run check log)."""
-    wh, _ = replay_models(spark, data_dir, "replay")
-    return wh.read("mart")
+    wh, out = replay_models(spark, data_dir, "replay")
+    return out["mart"]
 
 
 def incremental_refresh_check_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,8 +111,8 @@ def full_refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of the fifteen checks over freshly rebuilt models."""
     wh = _warehouse_with_history(spark, data_dir, "quality")
-    full_refresh(wh)
-    return Q.quality_report(model_frames(wh))
+    full_refresh(wh, run_id="quality_report")
+    return wh.checks_log().where(F.col("run_id") == "quality_report").drop("run_id")
 
 
 def replay_models(spark: SparkSession, data_dir: str, label: str) -> tuple[Warehouse, dict]:
@@ -328,3 +328,46 @@ SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b
 UNION ALL
 SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
 """
+
+
+def _count_sql(check: str, source: str, condition: str) -> str:
+    model, test, _ = check.split(":")
+    return (f"SELECT '{check}' AS check_id, '{model}' AS model, '{test}' AS test, "
+            f"count(*) AS failures FROM ({source}) WHERE {condition}")
+
+
+def _dup_sql(check: str, source: str, cols: str, where: str = "TRUE") -> str:
+    model, test, _ = check.split(":")
+    return (f"SELECT '{check}' AS check_id, '{model}' AS model, '{test}' AS test, count(*) AS failures "
+            f"FROM (SELECT {cols} FROM ({source}) WHERE {where} GROUP BY {cols} HAVING count(*) > 1)")
+
+
+def _quality_sql() -> str:
+    from marketlake.plans.models import DIMENSION_SQL, OUTCOMES_FACT_SQL, STATS_FACT_SQL
+    mart = MARKET_PERFORMANCE_SQL
+    parts = [
+        _count_sql("staging:not_null:market_slug", STAGED_MARKETS_SQL, "market_slug IS NULL"),
+        _count_sql("staging:not_null:data_extracted_at", STAGED_MARKETS_SQL, "data_extracted_at IS NULL"),
+        _dup_sql("dimension:unique:market_slug", DIMENSION_SQL, "market_slug", "market_slug IS NOT NULL"),
+        _count_sql("dimension:not_null:market_slug", DIMENSION_SQL, "market_slug IS NULL"),
+        _dup_sql("stats_fact:unique_combination:market_slug+data_extracted_at", STATS_FACT_SQL,
+                 "market_slug, data_extracted_at"),
+        _count_sql("stats_fact:not_null:market_slug", STATS_FACT_SQL, "market_slug IS NULL"),
+        _count_sql("stats_fact:not_null:data_extracted_at", STATS_FACT_SQL, "data_extracted_at IS NULL"),
+        _dup_sql("outcomes_fact:unique_combination:market_slug+outcome_title+data_extracted_at",
+                 OUTCOMES_FACT_SQL, "market_slug, outcome_title, data_extracted_at"),
+        _count_sql("outcomes_fact:not_null:market_slug", OUTCOMES_FACT_SQL, "market_slug IS NULL"),
+        _count_sql("outcomes_fact:not_null:outcome_title", OUTCOMES_FACT_SQL, "outcome_title IS NULL"),
+        _count_sql("outcomes_fact:not_null:data_extracted_at", OUTCOMES_FACT_SQL, "data_extracted_at IS NULL"),
+        _dup_sql("mart:unique_combination:market_slug+outcome_title+data_extracted_at", mart,
+                 "market_slug, outcome_title, data_extracted_at"),
+        _count_sql("mart:not_null:market_slug", mart, "market_slug IS NULL"),
+        _count_sql("mart:not_null:outcome_title", mart, "outcome_title IS NULL"),
+        _count_sql("mart:not_null:data_extracted_at", mart, "data_extracted_at IS NULL"),
+    ]
+    body = "\nUNION ALL\n".join(parts)
+    return (f"SELECT check_id, model, test, failures, "
+            f"CASE WHEN failures > 0 THEN 'error' ELSE 'pass' END AS status FROM ({body})")
+
+
+CHECK_STATUS_SQL = _quality_sql()

@@ -20,6 +20,7 @@ CASES = [
     (J.scheduled_run, J.SCHEDULED_RUN_SQL),
     (J.load_csv_typed, J.CATEGORY_SECTORS_SQL),
     (J.incremental_refresh, J.INCREMENTAL_MART_SQL),
+    (J.quality_report, J.CHECK_STATUS_SQL),
     (J.check_table_equality, J.INCREMENTAL_VS_FULL_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
@@ -30,7 +31,8 @@ def test_pipeline_matches_reference_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sf_small, sql)
 
 
-ODD = CASES[:3] + CASES[-2:]
+ODD = CASES[:3] + [c for c in CASES if c[0].__name__ in
+                   ("incremental_refresh", "quality_report", "check_table_equality")]
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])

@@ -222,8 +222,9 @@ def incremental_run(wh: Warehouse, new_rows: DataFrame | None, run_id: str,
             if bad:
                 raise RuntimeError(f"run {run_id} stopped by failing checks: {bad}")
 
-    new_staged = M.stage_markets(wh.raw().where(F.col("loaded_at") == F.lit(loaded_at))) \
-        if appended else None
+    # The run's own rows, staged directly: finding them again in raw history
+    # would scan every day, since the load time is not a partition column.
+    new_staged = M.stage_markets(new_rows) if appended else None
     if new_staged is not None:
         stage_report = Q.quality_report({"staging": new_staged},
                                         [c for c in Q.PROJECT_CHECKS if c[0] == "staging"]).collect()

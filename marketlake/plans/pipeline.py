@@ -86,8 +86,12 @@ def lake_vs_raw_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     load_at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     load_raw(wh, rows, load_at)
     lake = L.read_lake(spark, wh.path("landing/lake"))
-    appended = wh.raw().where(F.col("loaded_at") == F.lit(load_at))
     day = F.to_date(F.to_utc_timestamp("extraction_timestamp", F.current_timezone())).alias("day")
+    # Only the raw day folders the load can have touched are read.
+    days = [r[0] for r in lake.select(day).distinct().collect()]
+    from marketlake.sources.tables import DAY, read_raw
+    appended = (read_raw(spark, wh.raw_path, keep_day=True)
+                .where(F.col(DAY).isin(days) & (F.col("loaded_at") == F.lit(load_at))))
     out = Q.check_equal_rowcount(lake.select(day), appended.select(day), ["day"])
     return out.select("day", F.col("first_rows").alias("lake_rows"),
                       F.col("second_rows").alias("raw_rows"), "diff_count")

@@ -186,3 +186,18 @@ def market_title_history(raw: DataFrame) -> DataFrame:
     w2 = Window.partitionBy("slug").orderBy("valid_from")
     return periods.select("slug", "title", "valid_from",
                           F.lead("valid_from").over(w2).alias("valid_to"), "snapshots")
+
+
+def market_lifecycle(raw: DataFrame, latest_snapshot) -> DataFrame:
+    """Per market: first and last snapshot time, distinct snapshots and active
+    UTC days, and whether it appears in the feed's latest snapshot.
+
+    The dimension keeps markets that left the feed; this tells them apart.
+    """
+    return (raw.where(F.col("slug").isNotNull())
+            .groupBy(F.col("slug").alias("market_slug"))
+            .agg(F.min("extraction_timestamp").alias("first_seen_at"),
+                 F.max("extraction_timestamp").alias("last_seen_at"),
+                 F.count_distinct("extraction_timestamp").alias("snapshots"),
+                 F.count_distinct(utc_date("extraction_timestamp")).alias("active_days"))
+            .withColumn("still_listed", F.col("last_seen_at") == F.lit(latest_snapshot)))

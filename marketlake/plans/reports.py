@@ -76,6 +76,13 @@ def _day_range(raw: DataFrame):
     return raw.agg(F.min(utc_date("extraction_timestamp")), F.max(utc_date("extraction_timestamp"))).first()
 
 
+def market_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last appearance of every market and whether it is still listed."""
+    raw = snapshots(spark, data_dir)
+    latest = raw.agg(F.max("extraction_timestamp")).first()[0]
+    return R.market_lifecycle(raw, latest)
+
+
 def market_activity_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots per market and day over the whole span, zero included."""
     raw = snapshots(spark, data_dir)
@@ -249,3 +256,12 @@ p AS (SELECT slug, run, first(title) AS title, min(extraction_timestamp) AS vali
 SELECT slug, title, valid_from, lead(valid_from) OVER (PARTITION BY slug ORDER BY valid_from) AS valid_to,
        snapshots FROM p
 """
+
+MARKET_LIFECYCLE_SQL = f"""
+SELECT slug AS market_slug, min(extraction_timestamp) AS first_seen_at,
+       max(extraction_timestamp) AS last_seen_at,
+       count(DISTINCT extraction_timestamp) AS snapshots,
+       count(DISTINCT {_UTC_DAY.format('extraction_timestamp')}) AS active_days,
+       max(extraction_timestamp) = (SELECT max(extraction_timestamp) FROM market_snapshots) AS still_listed
+FROM market_snapshots WHERE slug IS NOT NULL GROUP BY slug
+"""

@@ -15,6 +15,7 @@ CASES = [
     (J.outcome_probability_pivot, J.YES_NO_PIVOT_SQL),
     (J.outcome_probability_sum_check, J.PROBABILITY_SUM_OFF_SQL),
     (J.market_title_history, J.TITLE_PERIODS_SQL),
+    (J.market_lifecycle, J.MARKET_LIFECYCLE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

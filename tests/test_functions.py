@@ -195,3 +195,23 @@ def test_like_patterns():
     assert re.match(X.like_to_regex("markets_202503%"), "markets_20250301")
     assert not re.match(X.like_to_regex("markets_202503%"), "markets-20250401")
     assert re.match(X.like_to_regex("a_c"), "abc") and not re.match(X.like_to_regex("a_c"), "abbc")
+
+
+def test_union_tables_by_pattern_reads_matching_catalog_tables(spark, tmp_path):
+    # A small made-up catalog: daily shards in two namespaces.
+    shards = {"shard_a.events_20180101": [(1, "play")], "shard_a.events_20180102": [(2, "pause")],
+              "shard_b.events_20180103": [(3, "stop")], "shard_a.other_20180101": [(4, "skip")]}
+    for name, rows in shards.items():
+        ns = name.split(".")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+        path = str(tmp_path / name)
+        spark.createDataFrame(rows, "user_id long, event string").write.parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    out = X.union_tables_by_pattern(spark, "shard%", "EVENTS_%", exclude="events_20180102")
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("shard_a.events_20180101", 1, "play"), ("shard_b.events_20180103", 3, "stop")]
+    assert X.find_tables(spark, "shard_a", "events_2018010_") == ["shard_a.events_20180101",
+                                                                  "shard_a.events_20180102"]
+    with pytest.raises(ValueError):
+        X.union_tables_by_pattern(spark, "nothing%", "%")

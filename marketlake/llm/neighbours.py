@@ -110,7 +110,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, id_col
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(longest ** 2 - (pivots * pivots).sum(1), 0))])
     index = materialize(pivot_orders(rows, pivots, longest), new_location(spark, "pivot-orders"))
     asked = (index.join(queries.select(F.col(id_col).cast("long").alias("id")).distinct(), "id", "left_semi")
-             .dropDuplicates(["id"]).select(*[F.col(c).alias(c) for c in index.columns]))
+             .dropDuplicates(["id"]).select("id", "vector"))
+    # Only the searched vectors are brought to one length; a query looks along its own direction.
+    asked = materialize(pivot_orders(asked, pivots, 0.0), new_location(spark, "query-orders"))
     blocks = -(-index.count() // BLOCK_ROWS)
     query_blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
 

@@ -16,7 +16,7 @@ from marketlake.session import new_location
 from marketlake.sources.tables import materialize
 
 # Letter sequences whose frequencies tell the languages apart.
-MARKS = ("th", "w", "y", "k", "ch", "ß", "ä", "ö", "ü", "é", "è", "ê", "ç", "au", "ñ", "ó", "í", "ll", "que", "ei", "sh", "z")
+MARKS = ("th", "w", "y", "ß", "ä", "ö", "ü", "é", "è", "ç", "ñ", "ó", "í", "que", "ei")
 # Share of all tokens that each language should have.
 TARGETS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
 # At most this many labelled documents train the classifier.
@@ -25,9 +25,10 @@ STEPS = 40
 TOLERANCE = 0.002
 
 
-def mark_counts(text: Column) -> Column:
-    """How often each of MARKS occurs, with a leading count of one for the prior."""
-    return F.array(*[((F.length(text) - F.length(F.replace(text, F.lit(m), F.lit("")))) / len(m)).cast("double") for m in MARKS])
+def mark_counts(lower_text: Column) -> Column:
+    """How often each of MARKS occurs in a lower-case text, from the bytes that go missing without it."""
+    return F.array(*[((F.octet_length(lower_text) - F.octet_length(F.replace(lower_text, F.lit(m), F.lit("")))) / len(m.encode()))
+                     for m in MARKS])
 
 
 def train_classifier(labelled: DataFrame, domains: list[str]) -> dict[str, list[float]]:
@@ -37,7 +38,8 @@ def train_classifier(labelled: DataFrame, domains: list[str]) -> dict[str, list[
     """
     import math
 
-    counts = labelled.select("domain", mark_counts(F.lower(F.coalesce("text", F.lit("")))).alias("c"))
+    lower = labelled.select("domain", F.lower(F.coalesce("text", F.lit(""))).alias("t"))
+    counts = lower.select("domain", mark_counts(F.col("t")).alias("c"))
     rows = {r[0]: r[1:] for r in counts.where(F.col("domain").isin(domains)).groupBy("domain").agg(
         F.count(F.lit(1)), *[F.sum(F.col("c")[i]) for i in range(len(MARKS))]).collect()}
     documents = sum(r[0] for r in rows.values())
@@ -49,14 +51,11 @@ def train_classifier(labelled: DataFrame, domains: list[str]) -> dict[str, list[
     return out
 
 
-def posteriors(text: Column, model: dict[str, list[float]]) -> Column:
-    """Probability of each domain, in the order of the model, given the marks of the text."""
-    def of(counts: Column) -> Column:
-        scores = F.array(*[reduce(lambda a, b: a + b, [counts[i] * w for i, w in enumerate(ws[:-1])]) + ws[-1] for ws in model.values()])
-        return F.element_at(F.transform(F.array(scores), lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s)))), 1)
-
-    weights = F.element_at(F.transform(F.array(mark_counts(F.lower(text))), of), 1)
-    return F.element_at(F.transform(F.array(weights), lambda w: F.transform(
+def posteriors(counts: Column, model: dict[str, list[float]]) -> Column:
+    """Probability of each domain, in the order of the model, given the marks of a text."""
+    scores = F.array(*[reduce(lambda a, b: a + b, [counts[i] * w for i, w in enumerate(ws[:-1])]) + ws[-1] for ws in model.values()])
+    weights = F.transform(F.array(scores), lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s))))
+    return F.element_at(F.transform(weights, lambda w: F.transform(
         w, lambda x: x / F.aggregate(w, F.lit(0.0), lambda a, b: a + b))), 1)
 
 
@@ -106,9 +105,12 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     whole = sum(shares.values())
     domains, text = list(shares), F.coalesce(F.col(text_col), F.lit(""))
     model = train_classifier(labelled, domains)
-    tokens = (F.length(text) - F.length(F.translate(text, " \n", "")) + 1).cast("double")
-    soft = materialize(docs.select(F.col(id_col), F.xxhash64(text, id_col).alias("_draw"), tokens.alias("tokens"),
-                                   posteriors(text, model).alias("p")), new_location(docs.sparkSession, "posteriors"))
+    tokens = (F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1)
+    lower = docs.select(F.col(id_col), F.xxhash64(text, id_col).alias("_draw"), tokens.cast("double").alias("tokens"), F.lower(text).alias("_lower"))
+    counted = materialize(lower.select(id_col, "_draw", "tokens", mark_counts(F.col("_lower")).alias("_marks")),
+                          new_location(docs.sparkSession, "mark-counts"))
+    soft = materialize(counted.select(id_col, "_draw", "tokens", posteriors(F.col("_marks"), model).alias("p")),
+                       new_location(docs.sparkSession, "posteriors"))
     steps = fit_rates(soft, [shares[d] / whole for d in domains], least_rate)
     chance = F.pmod(F.col("_draw"), F.lit(1 << 30)) / float(1 << 30)
     return (soft.withColumn("rate", rate(F.col("p"), steps, least_rate))

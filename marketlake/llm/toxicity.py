@@ -11,7 +11,9 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,13 +123,32 @@ def score_text(text: str | None, lexicon: FuzzyLexicon) -> float:
     return max(0.02, min(1 - harmless, 0.999))
 
 
+def without_copies(rows: list[tuple[frozenset[str], int]]) -> list[tuple[frozenset[str], int]]:
+    """One row of each group of near copies, whose rare words would otherwise look like evidence.
+
+    Texts count as copies if they agree in a pair of minimum hashes of their words, in any of four.
+    """
+    factors = np.random.default_rng(11).integers(1 << 62, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    seen, out = set(), []
+    for words, label in rows:
+        hashes = np.array([xxhash.xxh64_intdigest(w) for w in words] or [0], np.uint64)
+        least = (hashes[:, None] * factors).min(axis=0).tolist()
+        pairs = {(i, *least[i:i + 2]) for i in range(0, 8, 2)}
+        if not pairs & seen:
+            out.append((words, label))
+        seen |= pairs
+    return out
+
+
 def learn_lexicon(rows: list[tuple[frozenset[str], int]]) -> tuple[dict[str, float], dict[str, float], frozenset[str]]:
     """Terms, stems and harmless words from the word sets of labelled texts.
 
     A stem counts if only toxic texts hold it, more often than chance allows
-    among all stems tried; of nested stems the shortest such one is used.  If
-    most of its texts hold one and the same word, that word is the term.
+    among all stems tried; of nested stems the shortest such one is used, made
+    longer while nearly all of its texts hold the longer one.  If most of its
+    texts hold one and the same word, that word is the term.
     """
+    rows = without_copies(rows)
     toxic, clean, harmless = Counter(), set(), set()
     for words, label in rows:
         stems = {w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
@@ -139,7 +160,15 @@ def learn_lexicon(rows: list[tuple[frozenset[str], int]]) -> tuple[dict[str, flo
     share = (1 + sum(y for _, y in rows)) / (2 + len(rows))
     least = math.ceil((math.log(1 + len(toxic)) + 3) / -math.log(share))
     found = {s for s, n in toxic.items() if n >= least and s not in clean}
-    found = {s for s in found if s[:-1] not in found}
+    longer: dict[str, str] = {}  # of each stem, the extension by a letter that most of its texts hold
+    for s in toxic:
+        if toxic[s] > toxic.get(longer.get(s[:-1], ""), 0):
+            longer[s[:-1]] = s
+    roots, found = [s for s in found if s[:-1] not in found], set()
+    for s in roots:
+        while toxic.get(longer.get(s, ""), 0) >= 0.9 * toxic[s]:
+            s = longer[s]
+        found.add(s)
     terms, stems = {s: 0.9 for s in SEED_TERMS if s not in harmless}, {}
     forms: dict[str, Counter] = defaultdict(Counter)
     for words, label in rows:

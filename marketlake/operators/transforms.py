@@ -238,14 +238,23 @@ _FIXED = {"day": dt.timedelta(days=1), "week": dt.timedelta(weeks=1), "hour": dt
           "minute": dt.timedelta(minutes=1), "second": dt.timedelta(seconds=1)}
 
 
+def _truncated(datepart: str, at: dt.datetime) -> dt.datetime:
+    """Start of the week (Monday), day, hour, minute or second that holds ``at``."""
+    if datepart in ("day", "week"):
+        day = at.replace(hour=0, minute=0, second=0, microsecond=0)
+        return day - dt.timedelta(days=day.weekday()) if datepart == "week" else day
+    finer = {"hour": ("minute", "second"), "minute": ("second",), "second": ()}[datepart]
+    return at.replace(microsecond=0, **dict.fromkeys(finer, 0))
+
+
 def periods_between(datepart: str, start: dt.datetime, end: dt.datetime) -> int:
     """Number of period boundaries crossed from start to end (both truncated)."""
     if datepart in _MONTHS:
-        months = (end.year - start.year) * 12 + end.month - start.month
-        return months // _MONTHS[datepart]
+        length = _MONTHS[datepart]
+        return (end.year * 12 + end.month - 1) // length - (start.year * 12 + start.month - 1) // length
     if datepart not in _FIXED:
         raise ValueError(f"unsupported datepart {datepart!r}")
-    return int((end - start) // _FIXED[datepart])
+    return int((_truncated(datepart, end) - _truncated(datepart, start)) // _FIXED[datepart])
 
 
 def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> DataFrame:

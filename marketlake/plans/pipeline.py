@@ -40,7 +40,9 @@ def ingest(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     decoded = P.decode(files).persist(StorageLevel.MEMORY_AND_DISK)
     rows, bad = P.snapshot_rows(decoded), P.quarantined(decoded)
     L.write_lake_partitioned(rows, f"{root}/lake")
-    bad.write.mode("append").parquet(f"{root}/quarantine")
+    run = F.coalesce(P.stamp_columns(F.col("source_file"))[-1], F.md5("source_file"))
+    (bad.withColumn("run_id", run).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(f"{root}/quarantine"))
     return rows, bad
 
 
@@ -87,11 +89,7 @@ def lake_vs_raw_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     load_raw(wh, rows, load_at)
     lake = L.read_lake(spark, wh.path("landing/lake"))
     day = F.to_date(F.to_utc_timestamp("extraction_timestamp", F.current_timezone())).alias("day")
-    # Only the raw day folders the load can have touched are read.
-    days = [r[0] for r in lake.select(day).distinct().collect()]
-    from marketlake.sources.tables import DAY, read_raw
-    appended = (read_raw(spark, wh.raw_path, keep_day=True)
-                .where(F.col(DAY).isin(days) & (F.col("loaded_at") == F.lit(load_at))))
+    appended = wh.raw().where(F.col("loaded_at") == F.lit(load_at))
     out = Q.check_equal_rowcount(lake.select(day), appended.select(day), ["day"])
     return out.select("day", F.col("first_rows").alias("lake_rows"),
                       F.col("second_rows").alias("raw_rows"), "diff_count")

@@ -107,9 +107,9 @@ class Warehouse:
         return self.read("checks")
 
 
-def load_raw(wh: Warehouse, rows: DataFrame, loaded_at=None) -> None:
-    """Append rows to the warehouse's raw history (creating it when absent)."""
-    append_raw(rows, wh.raw_path, loaded_at)
+def load_raw(wh: Warehouse, rows: DataFrame, loaded_at=None, load_id: str | None = None) -> None:
+    """Append rows to the warehouse's raw history (creating it when absent), once per ``load_id``."""
+    append_raw(rows, wh.raw_path, loaded_at, load_id)
 
 
 def record_checks(wh: Warehouse, report: DataFrame, run_id: str) -> list:
@@ -211,7 +211,7 @@ def incremental_run(wh: Warehouse, new_rows: DataFrame | None, run_id: str,
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     appended = False
     if new_rows is not None and not _run_done(wh, run_id):
-        load_raw(wh, new_rows, loaded_at)
+        load_raw(wh, new_rows, loaded_at, run_id)
         appended = True
     staged = wh.staged_with_day()
     marks = {p: _mark(wh, p) for p in ("stats_fact", "outcomes_fact", "mart")}

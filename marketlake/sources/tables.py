@@ -20,6 +20,7 @@ from marketlake.functions.columns import utc_date
 from marketlake.schemas import RAW, RAW_COLUMNS
 
 DAY = "extracted_date"
+LOAD = "load_id"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,14 +88,16 @@ def read_partitioned(spark: SparkSession, path: str, keep_day: bool = False) ->
     return df if keep_day else df.drop(DAY)
 
 
-def append_raw(rows: DataFrame, raw_path: str, loaded_at=None) -> None:
+def append_raw(rows: DataFrame, raw_path: str, loaded_at=None, load_id: str | None = None) -> None:
     """Append snapshot rows to raw history, creating the table when absent.
 
     ``loaded_at`` is the load's own time, one value for the whole load; by
     default the rows' own ``loaded_at`` is kept, or the query's
     ``current_timestamp`` is used for rows without one.  Nothing is deduplicated,
-    existing files are never rewritten, and the table is partitioned by the
-    extraction day so that later filters on time prune folders.
+    files of other loads are never rewritten, and the table is partitioned by
+    the extraction day so that later filters on time prune folders.  Below its
+    day each load has a partition of its own: a load repeated under the same
+    ``load_id`` after a failure replaces what it had written.
     """
     if loaded_at is not None:
         stamp = F.lit(loaded_at).cast("timestamp")
@@ -105,9 +108,9 @@ def append_raw(rows: DataFrame, raw_path: str, loaded_at=None) -> None:
     cols = [F.col(c).cast(RAW[c].dataType).alias(c) if c in rows.columns else
             F.lit(None).cast(RAW[c].dataType).alias(c) for c in RAW_COLUMNS[:-1]]
     out = rows.select(*cols, stamp.alias("loaded_at"))
-    (with_day(out, "extraction_timestamp")
+    (with_day(out, "extraction_timestamp").withColumn(LOAD, F.lit(load_id or uuid.uuid4().hex))
      .sortWithinPartitions(DAY)
-     .write.mode("append").partitionBy(DAY).parquet(raw_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, LOAD).parquet(raw_path))
 
 
 def read_raw(spark: SparkSession, raw_path: str, keep_day: bool = False) -> DataFrame:
@@ -177,6 +180,26 @@ def check_unique_source_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"upsert source holds key {tuple(dup[0][k] for k in keys)} more than once")
 
 
+def replace_times(source: DataFrame, target_path: str, times: Sequence, time_col: str = "data_extracted_at",
+                  cluster_by: Sequence[str] = ("market_slug",)) -> None:
+    """Replace all rows of the day-partitioned target at the given ``times`` by the stored table ``source``.
+
+    Unlike an upsert this also replaces rows with a NULL in their key.  Only
+    the days of ``times`` are read and rewritten.
+    """
+    spark = source.sparkSession
+    if path_exists(spark, target_path):
+        stamps = [F.lit(t) for t in times]
+        days = [r[0] for r in spark.range(1).select(F.explode(F.array(*stamps)).alias(time_col))
+                .transform(lambda df: with_day(df, time_col)).select(DAY).distinct().collect()]
+        target = spark.read.parquet(target_path).where(F.col(DAY).isin(days))
+        cols = [c for c in target.columns if c != DAY]
+        source = target.where(~F.col(time_col).isin(list(times))).select(*cols).unionByName(source.select(*cols))
+        write_partitioned_clustered(source, target_path, time_col, cluster_by, mode="overwrite", dynamic=True)
+    else:
+        write_partitioned_clustered(source, target_path, time_col, cluster_by)
+
+
 def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequence[str],
                  time_col: str = "data_extracted_at", cluster_by: Sequence[str] = ("market_slug",)) -> None:
     """Upsert ``source`` into the day-partitioned table at ``target_path``.

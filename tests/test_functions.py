@@ -12,49 +12,41 @@ from marketlake.operators import transforms as X
 
 
 def test_url_host(spark):
-    rows = [
-        ("www.shop.example?utm_source=a&utm_medium=b", "www.shop.example"),
-        ("http://blog.example/2018/01/post/", "blog.example"),
-        ("https://news.example/2018/01/01/blog", "news.example"),
-        ("android-app://m.social.example/", "m.social.example"),
-        ("docs.example/2021/index.js?utm_source=x", "docs.example"),
-        ("https://predict.example.net:8443/event/a?x=1", "predict.example.net:8443"),
-        (None, None),
-        ("", ""),
-    ]
-    df = spark.createDataFrame(rows, "url string, want string")
-    got = df.select(C.url_host("url").alias("h"), "want").collect()
-    assert all(r.h == r.want for r in got)
+    cases = {
+        "ftp.maps.test:21/tiles": "ftp.maps.test:21",
+        "https://[::1]/status": "[::1]",
+        "http://": "",
+        "https://one.test?next=https://two.test/": "one.test",
+        "tickets": "tickets",
+    }
+    df = spark.createDataFrame([(u,) for u in cases] + [(None,)], "url string")
+    got = {r.url: r.h for r in df.select("url", C.url_host("url").alias("h")).collect()}
+    assert got == cases | {None: None}
 
 
 def test_url_path(spark):
-    rows = [
-        ("www.shop.example?utm_source=a&utm_medium=b", ""),
-        ("http://blog.example/2018/01/post/", "2018/01/post/"),
-        ("https://news.example/2018/01/01/blog", "2018/01/01/blog"),
-        ("http://blog.example/2018/01/post/?utm_source=a", "2018/01/post/"),
-        ("https://x.example/rules#faq?b", "rules#faq"),
-        ("bare.example", "bare.example"),
-        ("android-app://app.example/https/x.example/p", "/app.example/https/x.example/p"),
-        (None, None),
-    ]
-    df = spark.createDataFrame(rows, "url string, want string")
-    got = df.select(C.url_path("url").alias("p"), "want").collect()
-    assert [r.p for r in got] == [r.want for r in got]
+    cases = {
+        "https://one.test/": "",
+        "https://one.test/a//b/?c=/d/": "a//b/",
+        "one.test/a b/%2F": "a b/%2F",
+        "http://one.test/x#y": "x#y",
+    }
+    df = spark.createDataFrame([(u,) for u in cases] + [(None,)], "url string")
+    got = {r.url: r.p for r in df.select("url", C.url_path("url").alias("p")).collect()}
+    assert got == cases | {None: None}
 
 
 def test_url_parameter(spark):
-    rows = [
-        ("http://x.example/milky?utm_medium=organic", None),
-        ("http://x.example/milky?utm_medium=organic&utm_source=github", "github"),
-        ("http://x.example/?utm_source=&a=1", None),
-        ("http://x.example/?my_utm_source=inner&utm_source=outer", "inner"),
-        ("http://x.example/?utm_source=a%20b#frag", "a%20b#frag"),
-        (None, None),
-    ]
-    df = spark.createDataFrame(rows, "url string, want string")
-    got = df.select(C.url_parameter("url", "utm_source").alias("v"), "want").collect()
-    assert [r.v for r in got] == [r.want for r in got]
+    cases = {
+        "https://one.test/?page=3&page=4": "3",
+        "https://one.test/?PAGE=3": None,
+        "https://one.test/list?size=9&page=": None,
+        "page=7": "7",
+        "https://one.test/?page=a=b&z": "a=b",
+    }
+    df = spark.createDataFrame([(u,) for u in cases] + [(None,)], "url string")
+    got = {r.url: r.v for r in df.select("url", C.url_parameter("url", "page").alias("v")).collect()}
+    assert got == {u: v for u, v in cases.items()} | {None: None}
 
 
 def test_surrogate_key_matches_md5_of_joined_text(spark):
@@ -83,22 +75,23 @@ def test_zero_safe_ratio(spark):
     assert got[:4] == [2.0, None, None, None] and got[4] == 0.0
 
 
-def test_width_bucket_follows_documented_edges(spark):
-    rows = [(190000.0, 0), (290000.0, 1), (320000.0, 2), (399999.99, 2), (400000.0, 3),
-            (470000.0, 3), (510000.0, 4), (600000.0, 5), (610000.0, 5), (None, None)]
-    df = spark.createDataFrame(rows, "v double, want long")
-    got = df.select(C.width_bucket("v", 200000.0, 600000.0, 4).alias("b"), "want").collect()
-    assert [r.b for r in got] == [r.want for r in got]
+def test_width_bucket_edges(spark):
+    # Ten buckets of width 0.5 from -2: the lower edge belongs to a bucket, the upper one to the next.
+    cases = {-2.01: 0, -2.0: 1, -1.5: 2, -0.25: 4, 0.0: 5, 2.75: 10, 3.0: 11, 1e9: 11, None: None}
+    df = spark.createDataFrame([(v,) for v in cases], "v double")
+    assert {r.v: r.b for r in df.select("v", C.width_bucket("v", -2.0, 3.0, 10).alias("b")).collect()} == cases
     with pytest.raises(ValueError):
         C.width_bucket("v", 1.0, 1.0, 4)
 
 
 def test_great_circle_distance(spark):
-    df = spark.createDataFrame([(48.864716, 2.349014, 52.379189, 4.899431)], "a double, b double, c double, d double")
-    r = df.select(C.great_circle_distance("a", "b", "c", "d", "mi").alias("mi"),
-                  C.great_circle_distance("a", "b", "c", "d", "km").alias("km")).first()
-    assert round(r.mi) == 267 and round(r.km) == 430
-    assert math.isclose(r.km, r.mi * 1.60934)
+    # A quarter of the way round the equator, and from pole to pole, as shares of the same circle.
+    df = spark.createDataFrame([(0.0, 10.0, 0.0, 100.0), (90.0, 0.0, -90.0, 33.0), (12.5, 7.0, 12.5, 7.0)],
+                               "a double, b double, c double, d double")
+    quarter, half, none = df.select(C.great_circle_distance("a", "b", "c", "d", "km").alias("km"),
+                                    C.great_circle_distance("a", "b", "c", "d", "mi").alias("mi")).collect()
+    assert math.isclose(half.km, 2 * quarter.km) and math.isclose(quarter.km, 10_007, rel_tol=2e-3)
+    assert none.km == 0 and math.isclose(quarter.km / quarter.mi, 1.609, rel_tol=1e-3)
     with pytest.raises(ValueError):
         C.great_circle_distance("a", "b", "c", "d", "nm")
 
@@ -149,6 +142,17 @@ def test_date_spine_excludes_end(spark):
         X.date_spine(spark, "day", dt.date(2024, 1, 2), dt.date(2024, 1, 2))
 
 
+@pytest.mark.parametrize("part, start, end, periods", [
+    ("hour", dt.datetime(2024, 5, 1, 23, 50), dt.datetime(2024, 5, 2, 0, 10), 1),
+    ("day", dt.datetime(2024, 5, 1, 23, 50), dt.datetime(2024, 5, 3, 0, 10), 2),
+    ("week", dt.datetime(2024, 5, 5), dt.datetime(2024, 5, 6), 1),  # Sunday to Monday
+    ("month", dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 1), 1),
+    ("quarter", dt.datetime(2024, 3, 31), dt.datetime(2024, 4, 1), 1),
+])
+def test_date_spine_counts_the_borders_between(spark, part, start, end, periods):
+    assert X.date_spine(spark, part, start, end).count() == periods
+
+
 def test_generate_number_series(spark):
     assert [r[0] for r in X.generate_number_series(spark, 10).collect()] == list(range(1, 11))
     with pytest.raises(ValueError):
@@ -156,11 +160,11 @@ def test_generate_number_series(spark):
 
 
 def test_union_tables_fills_gaps_and_casts(spark):
-    a = spark.createDataFrame([(1, "drew", "5")], "id long, name string, favorite_number string")
+    a = spark.createDataFrame([(1, "ada-7", "5")], "id long, name string, favorite_number string")
     b = spark.createDataFrame([(2, "green", 7)], "ID long, favorite_color string, favorite_number long")
     out = X.union_tables([("t1", a), ("t2", b)])
     assert out.columns == ["source_table", "id", "name", "favorite_number", "favorite_color"]
-    assert sorted(tuple(r) for r in out.collect()) == [("t1", 1, "drew", "5", None), ("t2", 2, None, "7", "green")]
+    assert sorted(tuple(r) for r in out.collect()) == [("t1", 1, "ada-7", "5", None), ("t2", 2, None, "7", "green")]
     with pytest.raises(ValueError):
         X.union_tables([("t1", a)], include=["id"], exclude=["name"])
     with pytest.raises(ValueError):

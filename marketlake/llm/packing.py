@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,27 +29,59 @@ ID_BYTES = 4
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, filled as words come up.
 
-    The tokenizer never joins characters across white space, so a text's ids
-    are those of its words in a row.  The memory is cleared when full.
+    This holds for tokenizers that drop white space and never join characters
+    across it: a text's ids are then those of its words in a row.  The parts of
+    the tokenizer are called one by one, which is much faster for short strings.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 600_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self._tokenizer, self._most = Tokenizer.from_file(path), most
+        if self._whole("a b") != self._whole("a") + self._whole("b"):
+            raise ValueError(f"{path} encodes white space; its words can't be encoded one by one")
+        self._marks = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._normalizer, self._splitter, self._model = (
+            self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, self._tokenizer.model)
+        # Whether English letters only need lower case before the model reads them.
+        self._plain_letters = self._whole("Word") == [token.id for token in self._model.tokenize("word")]
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= self._most:
-            self.clear()
-        self[word] = ids
-        return ids
+        base = word.rstrip(".,")
+        if base != word and base[-1:].isascii() and base[-1:].isalnum():  # stops behind a letter are tokens of their own
+            found = self[base] + self[word[len(base):]]
+        else:
+            if self._plain_letters and word.isascii() and word.isalpha():
+                lower = word.lower()
+                if lower != word:
+                    return self[lower]
+                ids = [token.id for token in self._model.tokenize(word)]
+            elif any(mark in word for mark in self._marks):
+                ids = self._whole(word)
+            else:
+                parts = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(word)) if word else []
+                ids = [token.id for part, _ in parts for token in self._model.tokenize(part)]
+            found = pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
 
     def of(self, text: str) -> bytes:
+        """Ids of a text; the memory is cleared between texts when full."""
+        if len(self) > self._most:
+            self.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words known so far to this worker process, which runs many tasks."""
+    return WordIds(path)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Token ids of every row with the input split it came from and its start among that split's tokens.
 
@@ -57,11 +91,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, tex
     id_type = pa.int64() if dict(docs.dtypes)[id_col] == "bigint" else pa.string()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, start = WordIds(tokenizer_path), TaskContext.get().partitionId(), 0
+        words, part, start = word_ids(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             # Texts are handled a few at a time, so a batch of long ones doesn't pile up.
-            for first in range(0, batch.num_rows, 256):
-                piece = batch.slice(first, 256)
+            for first in range(0, batch.num_rows, 128):
+                piece = batch.slice(first, 128)
                 ids = [words.of(text or "") + end for text in piece.column(1).to_pylist()]
                 starts = []
                 for x in ids:
@@ -94,7 +128,8 @@ def pack_documents(docs: DataFrame, length: int = 4096, end_id: int = 2, tokeniz
     tokens = materialize(tokenize(docs, path, end_id, id_col, text_col), new_location(spark, "tokens"))
     n = F.octet_length("_ids") / ID_BYTES
     totals = tokens.groupBy("_part").agg(F.sum(n.cast("long")).alias("_n"))
-    placed = (tokens.join(part_starts(totals, "_part", "_n", "_base"), "_part")
+    # One row per input split, so the starts fit every executor and the tokens stay where they are.
+    placed = (tokens.join(F.broadcast(part_starts(totals, "_part", "_n", "_base")), "_part")
               .select("_id", "_ids", n.cast("long").alias("doc_tokens"), (F.col("_base") + F.col("_at")).alias("_from")))
     last = F.col("_from") + F.col("doc_tokens") - 1
     windows = F.sequence(F.floor(F.col("_from") / length), F.floor(last / length))

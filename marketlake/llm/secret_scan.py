@@ -7,6 +7,9 @@ and joins the findings back to every document that holds the text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,11 @@ def _quick_pattern(pattern: str, group: int, least: int) -> str:
     return pattern if group or least < 2 else pattern[:-1] + "{%d}" % (least - (4 if pattern.startswith("AKIA") else 0))
 
 
+def may_hold_secrets(text: Column) -> Column:
+    """False for texts in which no rule can find anything."""
+    return reduce(or_, [text.rlike(_quick_pattern(pattern, group, least)) for _, pattern, group, least in RULES])
+
+
 def secret_spans(text: Column) -> Column:
     """All secrets of a text as (start, kind_no, end, kind), ordered; positions in code points, end exclusive."""
     return F.array_sort(F.concat(*[_rule_spans(text, i, *rule) for i, rule in enumerate(RULES)]))
@@ -105,8 +113,12 @@ def redact_documents(docs: DataFrame, ledger_path: str | None = None) -> DataFra
     spark = docs.sparkSession
     found = (scan_documents(docs, ledger_path).where(F.size("spans") > 0)
              .select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"]))
-    text = redact(F.col("text"), F.col("_spans"))
-    joined = docs.join(found, F.sha2("text", 256) == F.col("_blob"), "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text))
+    # Most texts can't hold a secret and stay where they are.
+    suspect = F.coalesce(may_hold_secrets(F.col("text")), F.lit(False))
+    new = {"text": redact(F.col("text"), F.col("_spans"))}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long"))
-    return joined.select(docs.columns)
+        new["n_chars"] = F.length(new["text"]).cast("long")
+    joined = docs.where(suspect).join(found, F.sha2("text", 256) == F.col("_blob"), "left")
+    changed = joined.select(*[F.when(F.col("_spans").isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(f"`{c}`")
+                              for c in docs.columns])
+    return docs.where(~suspect).union(changed)

@@ -26,7 +26,7 @@ from marketlake.sources import lake as L
 from marketlake.sources.tables import RunLock, read_table
 
 # Logical time of the scheduled run the pipeline job performs.
-SCHEDULED_RUN_AT = dt.datetime(2025, 3, 17, 10, 0, tzinfo=dt.timezone.utc)
+SCHEDULED_RUN_AT = dt.datetime(2025, 3, 17, 4, 40, tzinfo=dt.timezone.utc)
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ UNION ALL SELECT 'mart', count(*) FROM ({MARKET_PERFORMANCE_SQL})
 """
 
 SCHEDULED_RUN_SQL = """
-SELECT * FROM ({mart}) WHERE data_extracted_at = TIMESTAMPTZ '2025-03-17 10:00:00+00'
+SELECT * FROM ({mart}) WHERE data_extracted_at = TIMESTAMPTZ '2025-03-17 04:40:00+00'
 """.format(mart=MARKET_PERFORMANCE_SQL.replace(
     "FROM market_snapshots",
     "FROM (SELECT slug, title, url, volume, volume_24h, liquidity, categories, outcomes, end_date,"

@@ -7,6 +7,7 @@ response in ``WARC-Concurrent-To``.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -72,7 +73,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2025-01-01T0
                        F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(END)))
     # The text writer ends each row with the record end, which makes every file a plain archive.
     (rows.select(F.concat_ws(END + END, request, response, metadata))
-     .write.option("lineSep", END + END).option("maxRecordsPerFile", CAPTURES_PER_FILE).text(path))
+     .write.option("lineSep", END + END).option("maxRecordsPerFile", CAPTURES_PER_FILE)
+     .option("compression", "gzip").text(path))
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -113,7 +115,7 @@ def _row(headers: dict[str, str], block: memoryview) -> dict:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the uncompressed archives under ``path``, one row each; see RECORD_SCHEMA."""
+    """All records of the archives under ``path``, plain or compressed with gzip, one row each; see RECORD_SCHEMA."""
     schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.string()),
                         ("refers_to", pa.string()), ("target_uri", pa.string()), ("payload_digest", pa.string()),
                         ("http_length", pa.int64()), ("fields", pa.map_(pa.string(), pa.string())), ("payload", pa.binary())])
@@ -122,7 +124,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows, size = [], 0
-                for headers, block in parse_archive(content.as_py()):
+                data = content.as_py()
+                for headers, block in parse_archive(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     rows.append(_row(headers, block))
                     size += len(block)
                     if size > 8 << 20:

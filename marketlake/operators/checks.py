@@ -9,7 +9,8 @@ reach the driver (see ``quality_report``).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -371,3 +372,42 @@ def quality_report(models: dict[str, DataFrame], checks=PROJECT_CHECKS,
                   .when(is_cid & _threshold(warn_if, F.col("failures")), F.lit("warn"))
                   .otherwise(status))
     return out.select("check_id", "model", "test", "failures", status.alias("status"))
+
+
+@dataclass(frozen=True)
+class Check:
+    """A declared check: any function of this module applied to the rows of one model.
+
+    ``failing`` returns the offending rows of ``model`` after the row filter
+    ``where``.  The failures are their number, or the sum of ``measure`` for
+    checks that compare counts.  The status is ``error`` above ``error_above``
+    failures if the severity is ``error``, otherwise ``warn`` above ``warn_above``.
+    """
+
+    check_id: str
+    model: str
+    failing: Callable[[DataFrame], DataFrame]
+    where: str | None = None
+    severity: str = "error"
+    warn_above: int = 0
+    error_above: int = 0
+    measure: str | None = None
+
+    def status_row(self, models: dict[str, DataFrame]) -> DataFrame:
+        rows = models[self.model]
+        bad = self.failing(rows.where(self.where) if self.where else rows)
+        failures = F.coalesce(F.sum(self.measure), F.lit(0)) if self.measure else F.count(F.lit(1))
+        status = F.when(F.col("failures") > self.warn_above, "warn").otherwise("pass")
+        if self.severity == "error":
+            status = F.when(F.col("failures") > self.error_above, "error").otherwise(status)
+        return bad.agg(failures.cast("bigint").alias("failures")).select(
+            F.lit(self.check_id).alias("check_id"), F.lit(self.model).alias("model"),
+            F.lit(self.severity).alias("severity"), "failures", status.alias("status"))
+
+
+def check_report(models: dict[str, DataFrame], suite: Sequence[Check]) -> DataFrame:
+    """One status row for every check of ``suite``."""
+    wrong = [c.check_id for c in suite if c.severity not in ("error", "warn")]
+    if wrong:
+        raise ValueError(f"severity must be 'error' or 'warn': {wrong}")
+    return reduce(DataFrame.unionByName, [c.status_row(models) for c in suite])

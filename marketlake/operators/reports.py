@@ -201,3 +201,42 @@ def market_lifecycle(raw: DataFrame, latest_snapshot) -> DataFrame:
                  F.count_distinct("extraction_timestamp").alias("snapshots"),
                  F.count_distinct(utc_date("extraction_timestamp")).alias("active_days"))
             .withColumn("still_listed", F.col("last_seen_at") == F.lit(latest_snapshot)))
+
+
+def stale_markets(raw: DataFrame, latest_snapshot: dt.datetime) -> DataFrame:
+    """Markets not seen for longer than the median gap between snapshots in one of their categories.
+
+    Gaps are counted per market and length first, so the median of a category
+    weighs a few distinct lengths however many snapshots there are.  A market
+    without categories at its latest time belongs to category NULL.
+    """
+    named = raw.where(F.col("slug").isNotNull()).withColumnRenamed("slug", "market_slug")
+    times = named.select("market_slug", "extraction_timestamp").distinct()
+    micros = F.unix_micros("extraction_timestamp")
+    gap = micros - F.lag(micros).over(Window.partitionBy("market_slug").orderBy("extraction_timestamp"))
+    gaps = (times.select("market_slug", gap.alias("gap")).where("gap IS NOT NULL")
+            .groupBy("market_slug", "gap").agg(F.count(F.lit(1)).alias("n")))
+    last = named.groupBy("market_slug").agg(F.max("extraction_timestamp").alias("last_seen_at"))
+    tags = (named.select("market_slug", F.col("extraction_timestamp").alias("last_seen_at"), F.explode("categories").alias("category"))
+            .distinct().join(last, ["market_slug", "last_seen_at"], "left_semi").drop("last_seen_at"))
+    members = last.join(tags, "market_slug", "left")
+    medians = (gaps.join(members.select("market_slug", "category"), "market_slug")
+               .groupBy(F.col("category").alias("_category"), "gap").agg(F.sum("n").alias("n"))
+               .groupBy("_category").agg((F.percentile("gap", 0.5, F.col("n")) / 1e6).alias("median_gap_seconds")))
+    age = (F.unix_micros(F.lit(latest_snapshot)) - F.unix_micros("last_seen_at")) / 1e6
+    return (members.join(medians, F.col("category").eqNullSafe(F.col("_category")))
+            .select("market_slug", "category", "last_seen_at", age.alias("age_seconds"), "median_gap_seconds")
+            .where("age_seconds > median_gap_seconds"))
+
+
+def biggest_probability_moves(outcomes: DataFrame, per_day: int = 20) -> DataFrame:
+    """Per day, the outcomes whose closing probability moved most since their previous day with one."""
+    known = outcomes.where("market_slug IS NOT NULL AND outcome_title IS NOT NULL AND probability BETWEEN 0 AND 1")
+    closing = (known.groupBy("market_slug", "outcome_title", utc_date("data_extracted_at").alias("day"))
+               .agg(F.max_by("probability", "data_extracted_at").alias("probability")))
+    previous = F.lag("probability").over(Window.partitionBy("market_slug", "outcome_title").orderBy("day"))
+    moves = (closing.withColumn("previous_probability", previous).where("previous_probability IS NOT NULL")
+             .withColumn("change", F.round(F.col("probability") - F.col("previous_probability"), 6)))
+    order = Window.partitionBy("day").orderBy(F.abs("change").desc(), "market_slug", "outcome_title")
+    return (moves.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_day)
+            .select("day", "rank", "market_slug", "outcome_title", "probability", "previous_probability", "change"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.columns import slugify
+from marketlake.operators.ordered import with_position
 
 
 def _lower(names: Sequence[str]) -> set[str]:
@@ -144,6 +145,29 @@ def top_column_values(df: DataFrame, column: str, max_records: int | None = None
     return out.limit(max_records) if max_records is not None else out
 
 
+def distinct_values(source: DataFrame | None, column: str, largest: str | None = None,
+                    default: Sequence[str] | None = None, spark: SparkSession | None = None) -> DataFrame:
+    """Distinct values of ``column`` (NULL included) with their ``position`` from 1.
+
+    Values are in ascending order with NULL last; with ``largest`` those with
+    the largest value of that column come first and those without one last.
+    ``source`` is None if the table does not exist: the result is then
+    ``default`` in the given order, and without a default that is an error.
+    """
+    if source is None:
+        if default is None:
+            raise ValueError(f"no table to take the values of {column!r} from, and no default")
+        return spark.createDataFrame(list(enumerate(default, 1)), "position int, value string")
+    value = F.col(column).alias("value")
+    order = [F.col("value").asc_nulls_last()]
+    if largest:
+        found = source.groupBy(value).agg(F.max(largest).alias("_largest"))
+        order.insert(0, F.col("_largest").desc_nulls_last())
+    else:
+        found = source.select(value).distinct()
+    return with_position(found, order).select("position", "value")
+
+
 def union_tables(relations: Sequence[tuple[str, DataFrame]], column_override: dict | None = None,
                  include: Sequence[str] = (), exclude: Sequence[str] = (),
                  source_column_name: str | None = "source_table", where: str | None = None) -> DataFrame:
@@ -217,6 +241,26 @@ def find_tables(spark: SparkSession, schema_pattern: str, table_pattern: str,
     return sorted(found)
 
 
+def find_tables_by_prefix(spark: SparkSession, namespace: str, prefix: str, exclude: str = "") -> list[str]:
+    """Qualified names of the tables in ``namespace`` whose name begins with the
+    literal ``prefix``, minus those matching the LIKE pattern ``exclude``; case doesn't matter."""
+    ex = re.compile(like_to_regex(exclude), re.IGNORECASE) if exclude else None
+    names = [t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary]
+    return sorted(f"{namespace}.{n}" for n in names
+                  if n.lower().startswith(prefix.lower()) and not (ex and ex.match(n)))
+
+
+def table_inventory(spark: SparkSession, names: Sequence[str], time_col: str) -> DataFrame:
+    """One row per catalog table: lower-case name without namespace, row count, first and last ``time_col``."""
+    if not names:
+        return spark.createDataFrame([], "table_name string, row_count bigint, "
+                                         "first_extracted_at timestamp, last_extracted_at timestamp")
+    return reduce(DataFrame.unionByName, [
+        spark.table(n).agg(F.count(F.lit(1)).alias("row_count"), F.min(time_col).alias("first_extracted_at"),
+                           F.max(time_col).alias("last_extracted_at"))
+        .select(F.lit(n.rpartition(".")[2].lower()).alias("table_name"), "*") for n in names])
+
+
 def union_tables_by_pattern(spark: SparkSession, schema_pattern: str, table_pattern: str,
                             exclude: str = "", source_column_name: str = "source_table") -> DataFrame:
     """Stack every catalog table matching the patterns, with its qualified name."""

@@ -23,7 +23,8 @@ from marketlake.plans.models import (
     staged,
 )
 from marketlake.sources.csvfiles import MARKET_WATCHLIST, csv_file
-from marketlake.sources.tables import read_table
+from marketlake.session import new_location
+from marketlake.sources.tables import materialize, read_table
 
 # Category tags the dashboard knows, compared exactly.
 KNOWN_CATEGORIES = ["politics", "sports", "crypto", "economy", "science", "culture",
@@ -268,3 +269,45 @@ SELECT slug, priority FROM w
 WHERE priority IS NOT NULL AND slug IS NOT NULL
   AND slug NOT IN (SELECT slug FROM market_snapshots WHERE slug IS NOT NULL)
 """
+
+
+def configured_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of the market checks that have their own row filters, severities and limits."""
+    s = staged(spark, data_dir)
+    models = {
+        "staging": s,
+        "dimension": materialize(M.market_dimension(s), new_location(spark, "checked-dimension")),
+        "stats_fact": M.market_stats_fact(s),
+        "outcomes_fact": materialize(M.outcomes_fact(M.explode_outcomes(s)), new_location(spark, "checked-outcomes")),
+    }
+    return Q.check_report(models, [
+        Q.Check("probability_range", "outcomes_fact", lambda df: Q.check_accepted_range(df, "probability", 0, 1),
+                error_above=100),
+        Q.Check("negative_volume", "staging", lambda df: Q.check_accepted_range(df, "total_volume", 0),
+                where="data_extracted_at >= TIMESTAMP '2025-03-10 00:00:00Z'", severity="warn"),
+        Q.Check("blank_slug", "staging", lambda df: Q.check_not_empty_string(df, "market_slug")),
+        Q.Check("frozen_volume", "stats_fact", lambda df: Q.check_not_constant(df, "total_volume", ["market_slug"]),
+                where="market_slug IS NOT NULL", severity="warn"),
+        Q.Check("no_outcomes", "dimension",
+                lambda df: Q.check_relationships(df, "market_slug", models["outcomes_fact"], "market_slug"), severity="warn"),
+    ])
+
+
+CONFIGURED_CHECKS_SQL = f"""
+WITH counts(check_id, model, severity, error_above, failures) AS (
+  SELECT 'probability_range', 'outcomes_fact', 'error', 100, count(*)
+  FROM ({OUTCOMES_FACT_SQL}) WHERE probability < 0 OR probability > 1
+  UNION ALL SELECT 'negative_volume', 'staging', 'warn', 0, count(*) FROM market_snapshots
+  WHERE volume < 0 AND extraction_timestamp >= TIMESTAMPTZ '2025-03-10 00:00:00+00'
+  UNION ALL SELECT 'blank_slug', 'staging', 'error', 0, count(*) FROM ({BLANK_SLUGS_SQL})
+  UNION ALL SELECT 'frozen_volume', 'stats_fact', 'warn', 0, count(*) FROM (
+    SELECT market_slug FROM ({STATS_FACT_SQL}) WHERE market_slug IS NOT NULL
+    GROUP BY 1 HAVING count(DISTINCT total_volume) = 1)
+  UNION ALL SELECT 'no_outcomes', 'dimension', 'warn', 0, count(*) FROM (
+    SELECT DISTINCT slug FROM market_snapshots WHERE slug IS NOT NULL
+    EXCEPT SELECT market_slug FROM ({OUTCOMES_FACT_SQL})))
+SELECT check_id, model, severity, failures,
+       CASE WHEN severity = 'error' AND failures > error_above THEN 'error'
+            WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status
+FROM counts
+"""

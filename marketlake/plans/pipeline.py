@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from marketlake.operators import markets as M
 from marketlake.plans.models import MARKET_PERFORMANCE_SQL, OUTCOME_ROWS_SQL, STAGED_MARKETS_SQL
 from marketlake.plans.refresh import (
     Warehouse,
+    backfill_late_loads,
     full_refresh,
+    gated_refresh,
     incremental_run,
     load_raw,
     model_frames,
@@ -23,7 +26,7 @@ from marketlake.plans.refresh import (
 from marketlake.session import new_location, prepare
 from marketlake.sources import payloads as P
 from marketlake.sources import lake as L
-from marketlake.sources.tables import RunLock, read_table
+from marketlake.sources.tables import RunLock, read_table, replace_table
 
 # Logical time of the scheduled run the pipeline job performs.
 SCHEDULED_RUN_AT = dt.datetime(2025, 3, 17, 4, 40, tzinfo=dt.timezone.utc)
@@ -117,6 +120,24 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.checks_log().where(F.col("run_id") == "quality_report").drop("run_id")
 
 
+def gated_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models behind their checks, once from all rows and once from rows with a market only."""
+    prepare(spark)
+    staged = M.stage_markets(read_table(spark, data_dir, "market_snapshots"))
+    builds = {"all": staged, "named": staged.where("market_slug IS NOT NULL")}
+    return reduce(DataFrame.unionByName, [
+        gated_refresh(Warehouse.create(spark, f"gated-{name}"), rows, name).select(F.lit(name).alias("build"), "*")
+        for name, rows in builds.items()])
+
+
+def late_snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair incrementally maintained models after late loads; the snapshot times that changed."""
+    wh, _ = replay_models(spark, data_dir, "backfill")
+    raw = read_table(spark, data_dir, "market_snapshots")
+    replace_table(spark, M.market_dimension(M.stage_markets(raw)), wh.dimension_table, wh.path("dimension"))
+    return backfill_late_loads(wh, raw)
+
+
 def replay_models(spark: SparkSession, data_dir: str, label: str) -> tuple[Warehouse, dict]:
     """Replay the recorded load runs of raw history into a new warehouse:
     stores the facts and mart by day and the per-run check log."""
@@ -181,8 +202,7 @@ def run_scheduled(wh: Warehouse, files: DataFrame, run_at: dt.datetime,
     changes nothing.  Returns the mart rows of the run's snapshot time.
     """
     run_id = run_at.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    mine = files.join(P.stamp_snapshot_time(files).where(F.col("run_id") == run_id)
-                      .select(F.col("source_file").alias("file_path")), "file_path", "left_semi")
+    mine = files.where(P.stamp_columns(F.col("file_path"))[-1] == run_id)
     with RunLock(wh.spark, wh.path("_run.lock")):
         rows, _ = with_retry(lambda: ingest(mine, wh.path("landing")), delay_seconds=retry_delay_seconds)
         with_retry(lambda: incremental_run(wh, rows, run_id), delay_seconds=retry_delay_seconds)
@@ -373,3 +393,31 @@ def _quality_sql() -> str:
 
 
 CHECK_STATUS_SQL = _quality_sql()
+
+LATE_CHANGES_SQL = f"""
+SELECT n.data_extracted_at, count(*) FILTER (o.held IS NULL) AS added_rows, count(*) FILTER (o.held) AS changed_rows
+FROM ({MARKET_PERFORMANCE_SQL}) n LEFT JOIN (SELECT *, true AS held FROM ({INCREMENTAL_MART_SQL})) o
+  ON n.market_slug IS NOT DISTINCT FROM o.market_slug AND n.outcome_title IS NOT DISTINCT FROM o.outcome_title
+  AND n.data_extracted_at = o.data_extracted_at
+WHERE o.held IS NULL OR n.probability IS DISTINCT FROM o.probability
+   OR n.total_volume IS DISTINCT FROM o.total_volume OR n.liquidity IS DISTINCT FROM o.liquidity
+GROUP BY n.data_extracted_at
+"""
+
+_NAMED_CHECK_STATUS_SQL = CHECK_STATUS_SQL.replace(
+    "FROM market_snapshots", "FROM (SELECT * FROM market_snapshots WHERE slug IS NOT NULL)")
+
+GATED_BUILD_SQL = f"""
+WITH c AS (SELECT 'all' AS build, * FROM ({CHECK_STATUS_SQL})
+           UNION ALL SELECT 'named', * FROM ({_NAMED_CHECK_STATUS_SQL})),
+m AS (SELECT build, model, sum(failures) > 0 AS failed FROM c GROUP BY build, model),
+s AS (SELECT build, model, model <> 'staging' AND bool_or(failed AND up) AS skipped FROM (
+        SELECT m.build, m.model, u.failed, u.model = 'staging' OR (m.model = 'mart' AND u.model <> 'mart') AS up
+        FROM m JOIN m u ON u.build = m.build) GROUP BY build, model)
+SELECT build, model AS node, 'model' AS kind, NULL::BIGINT AS failures,
+       CASE WHEN skipped THEN 'skipped' ELSE 'built' END AS status FROM s
+UNION ALL
+SELECT build, check_id, 'check', CASE WHEN NOT skipped THEN failures END,
+       CASE WHEN skipped THEN 'skipped' WHEN failures > 0 THEN 'error' ELSE 'pass' END
+FROM c JOIN s USING (build, model)
+"""

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,13 +36,25 @@ from marketlake.sources.tables import (
     high_water_mark_filter,
     materialize,
     merge_upsert,
+    newest_day,
     path_exists,
     read_raw,
     replace_table,
+    replace_times,
+    with_day,
     write_partitioned_clustered,
 )
 
-MODELS = ("staging", "dimension", "stats_fact", "outcomes_fact", "mart")
+# Every model with the models it is built from, in build order.
+UPSTREAM = {
+    "staging": (),
+    "dimension": ("staging",),
+    "stats_fact": ("staging",),
+    "outcomes_fact": ("staging",),
+    "mart": ("dimension", "stats_fact", "outcomes_fact"),
+}
+BUILD_LAYERS = (("staging",), ("dimension", "stats_fact", "outcomes_fact"), ("mart",))
+CHECK_LOG = "check_id string, model string, test string, failures bigint, status string"
 
 
 @dataclass
@@ -114,12 +127,20 @@ def load_raw(wh: Warehouse, rows: DataFrame, loaded_at=None, load_id: str | None
 
 def record_checks(wh: Warehouse, report: DataFrame, run_id: str) -> list:
     """Store a check report under ``run_id`` and return its rows."""
-    rows = report.collect()
-    out = wh.spark.createDataFrame(rows, report.schema).withColumn("run_id", F.lit(run_id))
+    return store_check_rows(wh, report.collect(), run_id)
+
+
+def store_check_rows(wh: Warehouse, rows: list, run_id: str) -> list:
+    """Store the status rows of checks that already ran."""
+    out = wh.spark.createDataFrame(rows, CHECK_LOG).withColumn("run_id", F.lit(run_id))
     out.coalesce(1).write.mode("append").parquet(wh.path("checks"))
     return rows
 
 
+def model_checks(*models: str) -> list:
+    return [c for c in Q.PROJECT_CHECKS if c[0] in models]
+
+
 def model_frames(wh: Warehouse, with_mart: bool = True) -> dict[str, DataFrame]:
     frames = {
         "staging": wh.spark.table(wh.define_staging_view()),
@@ -138,6 +159,53 @@ def run_concurrently(*steps: Callable[[], object], threads: int = 4) -> list:
         return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
+def gated_refresh(wh: Warehouse, staged: DataFrame, run_id: str, threads: int = 4) -> DataFrame:
+    """Build the models from ``staged`` in dependency order, each only if all it is built on passed its checks.
+
+    The checks of a model run right after it is built.  A model with a failed
+    or skipped model upstream is skipped with its checks and its stored table
+    stays as it was; other branches go on.  The checks are recorded under
+    ``run_id`` after every layer.  Returns one row per model and check:
+    ``node``, ``kind``, ``failures`` and ``status``.
+    """
+    spark = wh.spark
+
+    def build(model: str) -> DataFrame:
+        if model == "staging":
+            return staged
+        if model == "dimension":
+            replace_table(spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension"))
+            return wh.dimension()
+        rows = {
+            "stats_fact": lambda: M.market_stats_fact(staged),
+            "outcomes_fact": lambda: M.outcomes_fact(M.explode_outcomes(staged)),
+            "mart": lambda: M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(),
+                                         stats_cover_outcomes=True),
+        }[model]()
+        write_partitioned_clustered(rows, wh.path(model))
+        return wh.read(model)
+
+    def build_and_check(model: str) -> tuple[str, list]:
+        return model, Q.quality_report({model: build(model)}, model_checks(model)).collect()
+
+    blocked, nodes = set(), []
+    for layer in BUILD_LAYERS:
+        ready = [m for m in layer if not blocked.intersection(UPSTREAM[m])]
+        found = dict(run_concurrently(*[partial(build_and_check, m) for m in ready], threads=threads))
+        log = []
+        for model in layer:
+            rows = found.get(model)
+            if rows is None:
+                rows = [(Q.check_id(*c), model, c[1], None, "skipped") for c in model_checks(model)]
+            if any(failures is None or failures > 0 for _, _, _, failures, _ in rows):
+                blocked.add(model)
+            nodes.append((model, "model", None, "built" if model in found else "skipped"))
+            nodes += [(check, "check", failures, status) for check, _, _, failures, status in rows]
+            log += [tuple(r) for r in rows]
+        store_check_rows(wh, log, run_id)
+    return spark.createDataFrame(nodes, "node string, kind string, failures bigint, status string")
+
+
 def full_refresh(wh: Warehouse, run_id: str = "full_refresh", on_error: str = "record",
                  threads: int = 4) -> DataFrame:
     """Rebuild every model from the whole raw history, then run the checks.
@@ -145,39 +213,44 @@ def full_refresh(wh: Warehouse, run_id: str = "full_refresh", on_error: str = "r
     Targets are replaced, not merged.  The dimension and the two facts do not
     depend on each other and are built concurrently; the mart is then built
     from the stored facts and dimension, so raw history is aggregated once per
-    model.  With ``on_error="stop"`` a failing staging, dimension or fact
-    check stops the refresh before the mart is written.  Returns one row per
-    model with its row count.
+    model.  With ``on_error="stop"`` nothing is built on a model that fails a
+    check (see ``gated_refresh``), and the refresh ends with an error.
+    Returns one row per model with its row count.
     """
     if on_error not in ("record", "stop"):
         raise ValueError("on_error must be 'record' or 'stop'")
     spark = wh.spark
     staged = spark.table(wh.define_staging_view())
+    if on_error == "stop":
+        nodes = gated_refresh(wh, staged, run_id, threads).collect()
+        bad = [r.node for r in nodes if r.status == "error"]
+        if bad:
+            raise RuntimeError(f"full refresh stopped by failing checks: {bad}")
+        return _row_counts(model_frames(wh), threads)
     run_concurrently(
         lambda: replace_table(spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension")),
         lambda: write_partitioned_clustered(M.market_stats_fact(staged), wh.path("stats_fact")),
         lambda: write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(staged)),
                                             wh.path("outcomes_fact")),
         threads=threads)
-    if on_error == "stop":
-        upstream = {k: v for k, v in model_frames(wh, with_mart=False).items()}
-        early = Q.quality_report(upstream, [c for c in Q.PROJECT_CHECKS if c[0] != "mart"]).collect()
-        bad = [r.check_id for r in early if r.status == "error"]
-        if bad:
-            record_checks(wh, spark.createDataFrame(early), run_id)
-            raise RuntimeError(f"full refresh stopped before the mart by failing checks: {bad}")
     mart = M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(),
                         stats_cover_outcomes=True)
     write_partitioned_clustered(mart, wh.path("mart"))
     frames = model_frames(wh)
     record_checks(wh, Q.quality_report(frames), run_id)
+    return _row_counts(frames, threads)
+
+
+def _row_counts(frames: dict[str, DataFrame], threads: int) -> DataFrame:
     counts = run_concurrently(*[(lambda m=m, df=df: (m, df.count())) for m, df in frames.items()],
                               threads=threads)
-    return spark.createDataFrame(counts, "model string, rows bigint")
+    return frames["staging"].sparkSession.createDataFrame(counts, "model string, rows bigint")
 
 
 def _mark(wh: Warehouse, part: str):
-    return high_water_mark(wh.read(part)) if wh.exists(part) else None
+    """Largest time a stored model holds, read from its newest day only."""
+    day = newest_day(wh.spark, wh.path(part))
+    return high_water_mark(wh.read(part, keep_day=True).where(F.col(DAY) == F.lit(day).cast("date"))) if day else None
 
 
 def _run_done(wh: Warehouse, run_id: str) -> bool:
@@ -199,9 +272,10 @@ def incremental_run(wh: Warehouse, new_rows: DataFrame | None, run_id: str,
        newer than each table's own mark, read with a partition-day bound.
     4. Upsert the mart with the fact rows newer than the mart's mark, joined
        to the dimension of this run.
-    5. Check each model's new rows and record the report under ``run_id``.
-       With ``on_error="stop"`` a failing staging or fact check stops the run
-       before the writes that depend on it.
+    5. Each model's new rows are checked before anything is built on them, and
+       the report is recorded under ``run_id``.  With ``on_error="stop"`` a
+       failing check records the report so far and stops the run before the
+       writes that depend on the model.
 
     Returns the recorded check rows.
     """
@@ -216,19 +290,21 @@ def incremental_run(wh: Warehouse, new_rows: DataFrame | None, run_id: str,
     staged = wh.staged_with_day()
     marks = {p: _mark(wh, p) for p in ("stats_fact", "outcomes_fact", "mart")}
 
-    def stop_if_failed(report_rows, models):
-        if on_error == "stop":
-            bad = [r.check_id for r in report_rows if r.model in models and r.status == "error"]
-            if bad:
-                raise RuntimeError(f"run {run_id} stopped by failing checks: {bad}")
+    report = []
+
+    def check(frames: dict[str, DataFrame]) -> None:
+        rows = Q.quality_report(frames, model_checks(*frames)).collect()
+        report.extend(rows)
+        bad = [r.check_id for r in rows if r.status == "error"]
+        if bad and on_error == "stop":
+            store_check_rows(wh, report, run_id)
+            raise RuntimeError(f"run {run_id} stopped by failing checks: {bad}")
 
     # The run's own rows, staged directly: finding them again in raw history
     # would scan every day, since the load time is not a partition column.
     new_staged = M.stage_markets(new_rows) if appended else None
     if new_staged is not None:
-        stage_report = Q.quality_report({"staging": new_staged},
-                                        [c for c in Q.PROJECT_CHECKS if c[0] == "staging"]).collect()
-        stop_if_failed(stage_report, {"staging"})
+        check({"staging": new_staged})
     # Dimension.
     if new_staged is not None or not wh.has_dimension():
         source = new_staged if (new_staged is not None and wh.has_dimension()) else staged.drop(DAY)
@@ -247,10 +323,7 @@ def incremental_run(wh: Warehouse, new_rows: DataFrame | None, run_id: str,
     work = wh.path(f"work/{run_id}")
     new_stats = materialize(M.market_stats_fact(src_stats), f"{work}/stats_fact")
     new_outcomes = materialize(M.outcomes_fact(M.explode_outcomes(src_outcomes)), f"{work}/outcomes_fact")
-    fact_report = Q.quality_report(
-        {"stats_fact": new_stats, "outcomes_fact": new_outcomes},
-        [c for c in Q.PROJECT_CHECKS if c[0] in ("stats_fact", "outcomes_fact")]).collect()
-    stop_if_failed(fact_report, {"stats_fact", "outcomes_fact"})
+    check({"dimension": wh.dimension(), "stats_fact": new_stats, "outcomes_fact": new_outcomes})
     steps = []
     if not new_stats.isEmpty():
         steps.append(lambda: merge_upsert(spark, new_stats, wh.path("stats_fact"), STATS_KEY))
@@ -267,15 +340,8 @@ def incremental_run(wh: Warehouse, new_rows: DataFrame | None, run_id: str,
         new_mart = materialize(M.build_mart(o, s, wh.dimension()), f"{work}/mart")
         if not new_mart.isEmpty():
             merge_upsert(spark, new_mart, wh.path("mart"), MART_KEY)
-    else:
-        new_mart = None
-    checks = {"dimension": wh.dimension(), "stats_fact": new_stats, "outcomes_fact": new_outcomes}
-    if new_staged is not None:
-        checks["staging"] = new_staged
-    if new_mart is not None:
-        checks["mart"] = new_mart
-    selected = [c for c in Q.PROJECT_CHECKS if c[0] in checks]
-    rows = record_checks(wh, Q.quality_report(checks, selected), run_id)
+        check({"mart": new_mart})
+    rows = store_check_rows(wh, report, run_id)
     if appended:
         spark.createDataFrame([(run_id, loaded_at)], "run_id string, loaded_at timestamp") \
             .write.mode("append").parquet(wh.path("runs"))
@@ -410,7 +476,6 @@ def _replay_checks(staged: DataFrame, per_run: DataFrame, stats: DataFrame, outc
             counts = (df.groupBy(run_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
                       .where(F.col("_n") > 1).groupBy(run_col).agg(F.count(F.lit(1)).alias("failures")))
         parts.append(counts.select(run_col, F.lit(cid).alias("check_id"), F.col("failures").cast("bigint")))
-    from functools import reduce
     found = reduce(DataFrame.unionByName, parts)
     ids = [Q.check_id(m, t, c) for m, t, c in Q.PROJECT_CHECKS]
     meta = {Q.check_id(m, t, c): (m, t) for m, t, c in Q.PROJECT_CHECKS}
@@ -424,3 +489,49 @@ def _replay_checks(staged: DataFrame, per_run: DataFrame, stats: DataFrame, outc
         F.col(run_col).alias("run"), "check_id", model_of.alias("model"), test_of.alias("test"),
         F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     return out.withColumn("status", F.when(F.col("failures") > 0, "error").otherwise("pass"))
+
+
+# --- Repair after late loads --------------------------------------------------
+
+def changed_times(old: DataFrame, new: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...],
+                  time_col: str = "data_extracted_at") -> DataFrame:
+    """Per time with a difference: ``added_rows``, whose key only ``new`` has, and ``changed_rows``,
+    where a measure differs.  NULLs count as equal in keys and measures."""
+    both = (old.select(*keys, *measures, F.lit(False).alias("_new"))
+            .unionByName(new.select(*keys, *measures, F.lit(True).alias("_new"))))
+    sides = [F.max(F.when(F.col("_new") == side, F.col(m))).alias(f"_{m}_{side}") for m in measures for side in (False, True)]
+    differs = reduce(lambda a, b: a | b, [~F.col(f"_{m}_False").eqNullSafe(F.col(f"_{m}_True")) for m in measures])
+    rows = both.groupBy(*keys).agg(F.count_if(~F.col("_new")).alias("_old_rows"), *sides)
+    return (rows.groupBy(time_col)
+            .agg(F.count_if(F.col("_old_rows") == 0).alias("added_rows"),
+                 F.count_if((F.col("_old_rows") > 0) & differs).alias("changed_rows"))
+            .where("added_rows + changed_rows > 0"))
+
+
+def backfill_late_loads(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Bring the facts and the mart up to date with rows that were loaded late.
+
+    Incremental runs pass over rows not newer than what a table already holds.
+    Only the snapshot times of such rows are computed anew from ``raw``, and
+    only times at which something differs are replaced.  Returns the mart's
+    differences, one row per time (see ``changed_times``); a second run finds
+    none.
+    """
+    spark, at = wh.spark, "data_extracted_at"
+    work = wh.path(f"work/backfill-{uuid.uuid4().hex[:12]}")
+    loads = raw.select(F.col("extraction_timestamp").alias(at), "loaded_at").distinct()
+    late = loads.join(_running_mark(loads, "loaded_at", at), "loaded_at").where(F.col(at) <= F.col("_mark"))
+    late = materialize(with_day(late.select(at).distinct(), at), f"{work}/late_times")
+    staged = M.stage_markets(raw).join(late, at, "left_semi")
+    stats = materialize(M.market_stats_fact(staged), f"{work}/stats_fact")
+    outcomes = materialize(M.outcomes_fact(M.explode_outcomes(staged)), f"{work}/outcomes_fact")
+    mart = materialize(M.build_mart(outcomes, stats, wh.dimension(), stats_cover_outcomes=True), f"{work}/mart")
+    changes = {}
+    for part, new, keys, measures in (
+            ("stats_fact", stats, STATS_KEY, ("total_volume", "volume_last_24h", "liquidity")),
+            ("outcomes_fact", outcomes, OUTCOMES_KEY, ("probability", "day_change")),
+            ("mart", mart, MART_KEY, ("probability", "total_volume", "liquidity"))):
+        old = wh.read(part, keep_day=True).join(late, [DAY, at], "left_semi")
+        changes[part] = materialize(changed_times(old, new, keys, measures), f"{work}/{part}_changes")
+        replace_times(new.join(changes[part], at, "left_semi"), wh.path(part), changes[part])
+    return changes["mart"]

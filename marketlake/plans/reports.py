@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from marketlake.functions.columns import utc_date
 from marketlake.operators import markets as M
 from marketlake.operators import reports as R
 from marketlake.operators import sketches as S
+from marketlake.operators import transforms as X
 from marketlake.plans.models import (
     DIMENSION_SQL,
     MARKET_PERFORMANCE_SQL,
@@ -18,6 +21,8 @@ from marketlake.plans.models import (
     staged,
 )
 from marketlake.sources.csvfiles import CATEGORY_SECTORS, MARKET_WATCHLIST, csv_file
+from marketlake.session import prepare
+from marketlake.sources.payloads import field_profile
 from marketlake.sources.tables import read_table
 
 SNAPSHOT_STEP_MINUTES = 10
@@ -265,3 +270,98 @@ SELECT slug AS market_slug, min(extraction_timestamp) AS first_seen_at,
        max(extraction_timestamp) = (SELECT max(extraction_timestamp) FROM market_snapshots) AS still_listed
 FROM market_snapshots WHERE slug IS NOT NULL GROUP BY slug
 """
+
+
+def stale_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets missing from the feed for longer than is usual in their category."""
+    raw = snapshots(spark, data_dir)
+    latest = raw.agg(F.max("extraction_timestamp")).first()[0]
+    return R.stale_markets(raw, latest)
+
+
+def biggest_probability_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest daily shifts in market sentiment."""
+    return R.biggest_probability_moves(M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir))))
+
+
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types of the feed's market objects, to notice schema drift."""
+    prepare(spark)
+    return field_profile(read_table(spark, data_dir, "landed_payloads"))
+
+
+def dashboard_filter_values(spark: SparkSession, data_dir: str, sector_table: str = "category_sectors") -> DataFrame:
+    """Values of the dashboard's filter lists: categories by volume, outcome titles, and
+    sectors, which are just 'All' until ``sector_table`` exists in the catalog."""
+    raw = snapshots(spark, data_dir)
+    sectors = spark.table(sector_table) if spark.catalog.tableExists(sector_table) else None
+    lists = {
+        "category": X.distinct_values(raw.select(F.explode("categories").alias("category"), "volume"), "category", "volume"),
+        "outcome": X.distinct_values(raw.select(F.inline("outcomes")), "title"),
+        "sector": X.distinct_values(sectors, "sector", default=["All"], spark=spark),
+    }
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("filter_name"), "position", "value") for name, df in lists.items()])
+
+
+STALE_MARKETS_BY_CATEGORY_SQL = """
+WITH t AS (SELECT DISTINCT slug, extraction_timestamp AS seen FROM market_snapshots WHERE slug IS NOT NULL),
+gaps AS (SELECT slug, epoch_us(seen) - lag(epoch_us(seen)) OVER (PARTITION BY slug ORDER BY seen) AS gap FROM t),
+last AS (SELECT slug, max(seen) AS last_seen_at FROM t GROUP BY slug),
+tags AS (SELECT DISTINCT slug, category FROM (
+  SELECT slug, UNNEST(categories) AS category FROM market_snapshots JOIN last USING (slug)
+  WHERE extraction_timestamp = last_seen_at)),
+members AS (SELECT last.slug, last_seen_at, category FROM last LEFT JOIN tags ON last.slug = tags.slug),
+medians AS (SELECT category, median(gap) / 1e6 AS median_gap_seconds
+            FROM members JOIN gaps USING (slug) WHERE gap IS NOT NULL GROUP BY category)
+SELECT slug AS market_slug, members.category, last_seen_at,
+       (epoch_us((SELECT max(extraction_timestamp) FROM market_snapshots)) - epoch_us(last_seen_at)) / 1e6 AS age_seconds,
+       median_gap_seconds
+FROM members JOIN medians ON members.category IS NOT DISTINCT FROM medians.category
+WHERE age_seconds > median_gap_seconds
+"""
+
+BIGGEST_MOVES_SQL = f"""
+WITH closing AS (
+  SELECT market_slug, outcome_title, {_UTC_DAY.format('data_extracted_at')} AS day,
+         arg_max(probability, data_extracted_at) AS probability
+  FROM ({OUTCOMES_FACT_SQL})
+  WHERE market_slug IS NOT NULL AND outcome_title IS NOT NULL AND probability BETWEEN 0 AND 1 GROUP BY ALL),
+moves AS (
+  SELECT *, lag(probability) OVER (PARTITION BY market_slug, outcome_title ORDER BY day) AS previous_probability,
+         round(probability - previous_probability, 6) AS change FROM closing)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY abs(change) DESC, market_slug, outcome_title) AS rank,
+       market_slug, outcome_title, probability, previous_probability, change
+FROM moves WHERE previous_probability IS NOT NULL QUALIFY rank <= 20
+"""
+
+FIELD_PROFILE_SQL = """
+WITH files AS (
+  SELECT timezone('UTC', try_strptime(regexp_extract(file_path, 'markets_raw_([0-9]{8}T[0-9]{6})[^/]*$', 1),
+                                      '%Y%m%dT%H%M%S')) AS snapshot, body::JSON AS doc
+  FROM landed_payloads WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END),
+objects AS (
+  SELECT snapshot, m, row_number() OVER () AS id FROM (
+    SELECT snapshot, UNNEST(from_json(doc->'$.markets', '["JSON"]')) AS m
+    FROM files WHERE json_type(doc->'$.markets') = 'ARRAY')
+  WHERE json_type(m) = 'OBJECT'),
+fields AS (SELECT snapshot, id, m, UNNEST(json_keys(m)) AS field FROM objects),
+typed AS (
+  SELECT snapshot, id, field, CASE json_type(m, '$."' || field || '"')
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+    WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type FROM fields),
+complete AS (
+  SELECT o.snapshot, f.field, coalesce(t.json_type, 'missing') AS json_type
+  FROM objects o CROSS JOIN (SELECT DISTINCT field FROM fields) f LEFT JOIN typed t ON t.id = o.id AND t.field = f.field)
+SELECT field, json_type, count(*) AS entries, min(snapshot) AS first_snapshot, max(snapshot) AS last_snapshot
+FROM complete GROUP BY field, json_type
+"""
+
+FILTER_VALUES_SQL = """
+WITH c AS (SELECT value, max(volume) AS volume FROM (
+  SELECT UNNEST(categories) AS value, volume FROM market_snapshots) GROUP BY value),
+o AS (SELECT DISTINCT o.title AS value FROM (SELECT UNNEST(outcomes) AS o FROM market_snapshots))
+SELECT 'category' AS filter_name, row_number() OVER (ORDER BY volume DESC NULLS LAST, value NULLS LAST) AS position, value FROM c
+UNION ALL SELECT 'outcome', row_number() OVER (ORDER BY value NULLS LAST), value FROM o
+UNION ALL SELECT 'sector', 1, 'All'
+"""

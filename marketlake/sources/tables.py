@@ -141,6 +141,15 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, location_root:
     return location
 
 
+def newest_day(spark: SparkSession, path: str) -> str | None:
+    """Latest day folder of a day-partitioned table, from the folder names alone."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((n.partition("=")[2] for n in names if n.startswith(f"{DAY}=2")), default=None)
+
+
 def high_water_mark(target: DataFrame, time_col: str = "data_extracted_at"):
     """Largest ``time_col`` already in the target, or None for an empty target."""
     return target.agg(F.max(time_col).alias("mark")).first()["mark"]
@@ -180,24 +189,25 @@ def check_unique_source_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"upsert source holds key {tuple(dup[0][k] for k in keys)} more than once")
 
 
-def replace_times(source: DataFrame, target_path: str, times: Sequence, time_col: str = "data_extracted_at",
+def replace_times(source: DataFrame, target_path: str, times: DataFrame, time_col: str = "data_extracted_at",
                   cluster_by: Sequence[str] = ("market_slug",)) -> None:
     """Replace all rows of the day-partitioned target at the given ``times`` by the stored table ``source``.
 
     Unlike an upsert this also replaces rows with a NULL in their key.  Only
-    the days of ``times`` are read and rewritten.
+    the days of ``times`` (a table with ``time_col``) are read and rewritten;
+    columns that only the target has become NULL in the new rows.
     """
     spark = source.sparkSession
-    if path_exists(spark, target_path):
-        stamps = [F.lit(t) for t in times]
-        days = [r[0] for r in spark.range(1).select(F.explode(F.array(*stamps)).alias(time_col))
-                .transform(lambda df: with_day(df, time_col)).select(DAY).distinct().collect()]
-        target = spark.read.parquet(target_path).where(F.col(DAY).isin(days))
-        cols = [c for c in target.columns if c != DAY]
-        source = target.where(~F.col(time_col).isin(list(times))).select(*cols).unionByName(source.select(*cols))
-        write_partitioned_clustered(source, target_path, time_col, cluster_by, mode="overwrite", dynamic=True)
-    else:
+    if not path_exists(spark, target_path):
         write_partitioned_clustered(source, target_path, time_col, cluster_by)
+        return
+    days = [r[0] for r in with_day(times, time_col).select(DAY).distinct().collect()]
+    if not days:
+        return
+    target = spark.read.parquet(target_path).where(F.col(DAY).isin(days)).drop(DAY)
+    kept = target.join(times.select(time_col), time_col, "left_anti").select(*target.columns)
+    merged = kept.unionByName(source, allowMissingColumns=True).select(*target.columns)
+    write_partitioned_clustered(merged, target_path, time_col, cluster_by, mode="overwrite", dynamic=True)
 
 
 def merge_upsert(spark: SparkSession, source: DataFrame, target_path: str, keys: Sequence[str],

@@ -22,6 +22,7 @@ CASES = [
     (J.check_equal_rowcount, J.ROWCOUNT_OUTCOMES_VS_MART_SQL),
     (J.check_fewer_rows, J.DIMENSION_VS_STATS_ROWS_SQL),
     (J.check_cardinality_equality, J.OUTCOME_ROW_CARDINALITY_DIFF_SQL),
+    (J.configured_check_report, J.CONFIGURED_CHECKS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -22,6 +22,8 @@ CASES = [
     (J.incremental_refresh, J.INCREMENTAL_MART_SQL),
     (J.quality_report, J.CHECK_STATUS_SQL),
     (J.check_table_equality, J.INCREMENTAL_VS_FULL_SQL),
+    (J.gated_model_build, J.GATED_BUILD_SQL),
+    (J.late_snapshot_backfill, J.LATE_CHANGES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -32,7 +34,8 @@ def test_pipeline_matches_reference_sql(spark, sf_small, job, sql):
 
 
 ODD = CASES[:3] + [c for c in CASES if c[0].__name__ in
-                   ("incremental_refresh", "quality_report", "check_table_equality")]
+                   ("incremental_refresh", "quality_report", "check_table_equality", "gated_model_build",
+                    "late_snapshot_backfill")]
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])

@@ -6,7 +6,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.plans.refresh import Warehouse, full_refresh, incremental_run, load_raw, replay_incremental_refresh
+from marketlake.plans.refresh import (
+    Warehouse,
+    backfill_late_loads,
+    full_refresh,
+    incremental_run,
+    load_raw,
+    replay_incremental_refresh,
+)
 from marketlake.schemas import RAW
 from marketlake.sources.tables import read_table
 
@@ -156,5 +163,19 @@ def test_full_refresh_can_stop_before_the_mart(spark, batches):
     load_raw(wh, b1.withColumn("slug", F.lit(None).cast("string")))
     with pytest.raises(RuntimeError):
         full_refresh(wh, on_error="stop")
-    assert not wh.exists("mart")
-    assert wh.checks_log().where(F.col("status") == "error").count() > 0
+    assert not wh.has_dimension()
+    assert not any(wh.exists(m) for m in ("stats_fact", "outcomes_fact", "mart"))
+    status = {r.status: r.n for r in wh.checks_log().groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert status == {"error": 1, "pass": 1, "skipped": 13}
+
+
+def test_late_loads_are_repaired_once(spark, batches):
+    b1, b2 = batches
+    raw = b1.unionByName(b2)
+    wh = Warehouse.create(spark, "test-backfill")
+    incremental_run(wh, b1.drop("loaded_at"), "run1", L1)
+    incremental_run(wh, b2.drop("loaded_at"), "run2", L2)
+    assert [tuple(r)[1:] for r in backfill_late_loads(wh, raw).collect()] == [(0, 1)]
+    assert ("b", "B", "", "Yes", 0.9, 999.0, 5.0, NAIVE(T1)) in mart_set(wh.read("mart"))
+    assert wh.read("mart").count() == 6
+    assert backfill_late_loads(wh, raw).count() == 0

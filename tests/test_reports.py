@@ -16,6 +16,10 @@ CASES = [
     (J.outcome_probability_sum_check, J.PROBABILITY_SUM_OFF_SQL),
     (J.market_title_history, J.TITLE_PERIODS_SQL),
     (J.market_lifecycle, J.MARKET_LIFECYCLE_SQL),
+    (J.stale_market_report, J.STALE_MARKETS_BY_CATEGORY_SQL),
+    (J.biggest_probability_moves, J.BIGGEST_MOVES_SQL),
+    (J.payload_field_profile, J.FIELD_PROFILE_SQL),
+    (J.dashboard_filter_values, J.FILTER_VALUES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

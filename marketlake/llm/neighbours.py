@@ -3,8 +3,9 @@
 Close vectors rank the pivots alike.  Each vector keeps its nearest pivots in
 order; in blocks of vectors an inverted file lists for each pivot who holds it
 and where.  Walking the lists of a query's pivots gives the footrule distance
-between the two orders, and the best part of each block is ranked by the exact
-measure.
+between the two orders.  Each block is ranked by the exact measure in that
+order, a step at a time, until a step finds no better neighbour; vectors in a
+tight cluster see the pivots alike, so there more steps are taken.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from marketlake.sources.tables import materialize
 
 PIVOTS = 256
 PREFIX = 96
-# Share of each block that is ranked exactly, and the least number per wanted neighbour.
-RERANKED = 0.1
+# Share of a block that one step ranks exactly, and the least number per wanted neighbour.
+STEP = 0.1
 LEAST_PER_NEIGHBOUR = 12
 BLOCK_ROWS = 16_384
 BLOCK_QUERIES = 4_096
@@ -73,19 +74,26 @@ def search_block(index: pd.DataFrame, queries: pd.DataFrame, neighbours: int) ->
     held = orders.ravel()[by_pivot]
     edges = np.searchsorted(held, np.arange(PIVOTS + 1))
     rows, places = (by_pivot // k).astype(np.int32), (by_pivot % k).astype(np.int32)
-    ranked = min(n, max(int(np.ceil(RERANKED * n)), LEAST_PER_NEIGHBOUR * neighbours))
+    step = max(int(np.ceil(STEP * n)), LEAST_PER_NEIGHBOUR * neighbours)
     out = []
     for query, vector, order in zip(queries["id"], queries["vector"], queries["order"]):
         # A shared pivot at places i and j lowers the footrule distance by 2 (k - max(i, j)) against a missing one.
-        shared = np.zeros(n, np.int64)
+        shared = np.zeros(n, np.int16)
         for i, pivot in enumerate(order):
             a, b = edges[pivot], edges[pivot + 1]
             shared[rows[a:b]] += k - np.maximum(places[a:b], i)
-        best = np.arange(n) if ranked == n else np.argpartition(np.arange(n) - shared * n, ranked - 1)[:ranked]
-        best = best[ids[best] != query]
-        scores = np.einsum("ij,j->i", vectors[best], np.asarray(vector))
-        top = np.lexsort((ids[best], -scores))[:neighbours]
-        out.append(pd.DataFrame({"query_id": query, "id": ids[best][top], "score": scores[top]}))
+        near = np.argsort(-shared, kind="stable")
+        near = near[ids[near] != query]
+        vector = np.asarray(vector)
+        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        for at in range(0, len(near), step):
+            new = near[at:at + step]
+            met, measured = np.append(best, new), np.append(scores, np.einsum("ij,j->i", vectors[new], vector))
+            top = np.lexsort((ids[met], -measured))[:neighbours]
+            best, scores = met[top], measured[top]
+            if at and (top < neighbours).all():
+                break
+        out.append(pd.DataFrame({"query_id": query, "id": ids[best], "score": scores}))
     return pd.concat(out)[columns]
 
 

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -241,6 +242,23 @@ def test_toxicity_catches_misspelled_but_not_quoted_terms():
     assert toxicity.score_text("plain bogbert zo", lexicon) < 0.1 and toxicity.score_text(None, lexicon) < 0.1
 
 
+def test_nearest_within_a_tight_cluster():
+    """Half of the vectors see the pivots almost alike, and still the right ones among them are found."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 64))
+    x[::2] = x[0] + 0.05 * rng.normal(size=(1500, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    orders = np.argsort(-(x @ x[:neighbours.PIVOTS].T), axis=1, kind="stable")[:, :neighbours.PREFIX]
+    block = pd.DataFrame({"id": np.arange(len(x)), "vector": list(x), "order": list(orders.astype(np.int16))})
+    asked = block.iloc[:100]
+    found = neighbours.search_block(block, asked, 10).groupby("query_id")["id"].agg(list)
+    hits = 0
+    for q in asked["id"]:
+        nearest = [i for i in np.argsort(-(x @ x[q]), kind="stable") if i != q][:10]
+        hits += len(set(found[q]) & set(nearest))
+    assert hits / 1000 >= 0.9
+
+
 def test_nearest_against_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 1.5, (1500, 1))

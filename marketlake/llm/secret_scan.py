@@ -85,9 +85,8 @@ def scan_documents(docs: DataFrame, ledger_path: str | None = None, id_col: str
     unseen = addressed.join(_ledger(spark, ledger_path), "blob", "left_anti")
     # Of the documents with the same text, one is scanned.
     readers = unseen.groupBy("blob").agg(F.min(id_col).alias("_reader")).withColumnRenamed("blob", "_blob")
-    texts = docs.select(F.col(id_col).alias("_id"), text.alias("_text"))
-    found = (texts.join(readers.hint("shuffle_hash"), F.col("_id").eqNullSafe(F.col("_reader")))
-             .where(F.sha2("_text", 256) == F.col("_blob"))
+    texts = docs.select(F.col(id_col).alias("_id"), text.alias("_text"), F.sha2(text, 256).alias("_sha"))
+    found = (texts.join(readers.hint("shuffle_hash"), F.col("_id").eqNullSafe(F.col("_reader")) & (F.col("_sha") == F.col("_blob")))
              .select(F.col("_blob").alias("blob"), F.lit(RULE_VERSION).alias("rule_version"),
                      secret_spans(F.col("_text")).alias("spans")))
     found.write.mode("append").parquet(ledger_path)

@@ -30,8 +30,8 @@ def base32_sha1(data: Column) -> Column:
     return F.element_at(F.transform(F.array(F.sha1(data)), of), 1)
 
 
-def _record_id(kind: str, page_id: Column) -> Column:
-    key = F.md5(F.concat_ws(":", F.lit(kind), page_id.cast("string")))
+def _record_id(kind: str, capture: Column) -> Column:
+    key = F.md5(F.concat_ws(":", F.lit(kind), capture))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(key, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -47,28 +47,34 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2025-01-01T0
 
     Of equal payloads the one with the smallest ``page_id`` is stored, the
     others are revisits that refer to it.  A missing page is an empty payload,
-    a missing address is left out.  Rows that repeat a ``page_id`` are one
-    capture when read back.
+    a missing address is left out.  Rows that agree in all three columns are
+    one capture when read back; a page that comes with several contents or
+    addresses has a capture for each.
     """
     html, url = F.coalesce("html", F.lit("")), F.regexp_replace("url", r"[\r\n]", "")
     rows = pages.select("page_id", url.alias("url"), html.alias("html"), base32_sha1(html).alias("digest"))
-    firsts = (rows.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").drop("n"))
+    named = F.when(F.col("page_id").isNotNull(), F.struct("page_id", F.coalesce("url", F.lit("")).alias("url")))
+    firsts = rows.groupBy("digest").agg(F.min(named).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     rows = rows.join(firsts, "digest", "left")
-    repeats = F.coalesce(F.col("first_id") < F.col("page_id"), F.lit(False))
-    response_id, date = _record_id("response", F.col("page_id")), captured_at
+    repeats = F.coalesce(F.col("first.page_id") < F.col("page_id"), F.lit(False))
+
+    def capture(page_id: str, url: str) -> Column:
+        return F.concat_ws(":", F.coalesce(F.col(page_id).cast("string"), F.lit("")), "digest", F.coalesce(url, F.lit("")))
+
+    own, date = capture("page_id", "url"), captured_at
+    response_id = _record_id("response", own)
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(END + END))
     common = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
-    request = _record({"WARC-Type": "request", "WARC-Record-ID": _record_id("request", F.col("page_id")),
+    request = _record({"WARC-Type": "request", "WARC-Record-ID": _record_id("request", own),
                        "WARC-Concurrent-To": response_id, **common, "Content-Type": "application/http;msgtype=request"},
                       F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{END}{END}")))
     response = _record({"WARC-Type": F.when(repeats, "revisit").otherwise("response"), "WARC-Record-ID": response_id, **common,
                         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
-                        "WARC-Refers-To": F.when(repeats, _record_id("response", F.col("first_id"))),
+                        "WARC-Refers-To": F.when(repeats, _record_id("response", capture("first.page_id", "first.url"))),
                         "WARC-Profile": F.when(repeats, REVISIT_PROFILE), "Content-Type": "application/http;msgtype=response"},
                        F.when(repeats, http).otherwise(F.concat(http, "html")))
-    metadata = _record({"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", F.col("page_id")),
+    metadata = _record({"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", own),
                         "WARC-Concurrent-To": response_id, **common, "Content-Type": "application/warc-fields"},
                        F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(END)))
     # The text writer ends each row with the record end, which makes every file a plain archive.
@@ -171,7 +177,7 @@ def page_captures(pages: DataFrame, path: str) -> DataFrame:
                            F.when(stored, F.octet_length("payload")).otherwise(F.col("http_length")).cast("long").alias("bytes"),
                            F.when(stored, base32_sha1(F.col("payload"))).otherwise(F.col("payload_digest")).alias("digest"))
     captures = assemble_captures(small).select(
-        "capture_id", F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "response")
+        "capture_id", F.col("metadata.fields")["page-id"].try_cast("long").alias("page_id"), "response")
     held = captures.select(F.col("capture_id").alias("held_id"), F.col("page_id").alias("held_page"))
     revisits = captures.where("response.record_type = 'revisit'").select("capture_id", F.col("response.refers_to").alias("held_id"))
     found = revisits.join(held, "held_id").select("capture_id", F.col("held_page").alias("refers_to"))

@@ -183,6 +183,8 @@ def test_secrets_and_ledger(spark, docs, none):
     assert spark.read.parquet(path).count() == 4
     clean = {r.doc_id: r.text for r in secret_scan.redact_documents(rows).collect()}
     assert clean[2] == "é token: short [SECRET]' [SECRET]" and clean[0] is None and clean[3] == "[SECRET] [SECRET]"
+    nameless = secret_scan.scan_documents(rows.withColumn("doc_id", F.lit(None).cast("long"))).collect()
+    assert sorted(len(r.spans) for r in nameless) == sorted(map(len, found.values()))
     assert secret_scan.scan_documents(none).count() == 0
 
 
@@ -226,6 +228,10 @@ def test_archives_round_trip(spark):
         data = (html or "").encode()
         import base64
         assert (out[i].payload_bytes, out[i].payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+    more = spark.createDataFrame(pages + [(5, "http://a.example/2", "changed"), (5, "http://a.example/2", "changed"), (None, "n", "x"), (None, "m", "y")],
+                                 frame.schema)
+    again = Counter((r.page_id, r.record_type, r.refers_to) for r in warc.page_captures(more, new_location(spark, "test-archives")).collect())
+    assert again == Counter((i, r.record_type, r.refers_to) for i, r in out.items()) + Counter({(5, "response", None): 1, (None, "response", None): 2})
     payloads = {bytes(r.payload) for r in warc.read_archives(spark, path).where("payload is not null").collect()}
     assert payloads == {(h or "").encode() for _, _, h in pages}
 

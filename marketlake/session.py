@@ -48,16 +48,11 @@ def storage_root(spark: SparkSession) -> str:
     writes to a machine-local path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="marketlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
+    if not root and not spark.sparkContext.getCheckpointDir() and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root or tempfile.mkdtemp(prefix="marketlake-"))
+    return (root or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
 def new_location(spark: SparkSession, name: str) -> str:

@@ -70,18 +70,16 @@ def search_block(index: pd.DataFrame, queries: pd.DataFrame, neighbours: int) ->
     index = index.sort_values("id", kind="stable")
     ids, vectors, orders = index["id"].to_numpy(), np.stack(index["vector"].to_numpy()), np.stack(index["order"].to_numpy())
     n, k = orders.shape
-    by_pivot = np.argsort(orders, axis=None, kind="stable")
-    held = orders.ravel()[by_pivot]
-    edges = np.searchsorted(held, np.arange(PIVOTS + 1))
-    rows, places = (by_pivot // k).astype(np.int32), (by_pivot % k).astype(np.int32)
+    # One list per pivot over all rows: k for its nearest pivot, down to 1, and 0 for rows that don't hold it.
+    lists = np.zeros((PIVOTS, n), np.int16)
+    lists[orders, np.arange(n)[:, None]] = np.arange(k, 0, -1)
     step = max(int(np.ceil(STEP * n)), LEAST_PER_NEIGHBOUR * neighbours)
-    out = []
+    worth, asked, found, measures = np.empty(n, np.int16), [], [], []
     for query, vector, order in zip(queries["id"], queries["vector"], queries["order"]):
         # A shared pivot at places i and j lowers the footrule distance by 2 (k - max(i, j)) against a missing one.
         shared = np.zeros(n, np.int16)
         for i, pivot in enumerate(order):
-            a, b = edges[pivot], edges[pivot + 1]
-            shared[rows[a:b]] += k - np.maximum(places[a:b], i)
+            shared += np.minimum(lists[pivot], np.int16(k - i), out=worth)
         near = np.argsort(-shared, kind="stable")
         near = near[ids[near] != query]
         vector = np.asarray(vector)
@@ -89,12 +87,18 @@ def search_block(index: pd.DataFrame, queries: pd.DataFrame, neighbours: int) ->
         for at in range(0, len(near), step):
             new = near[at:at + step]
             met, measured = np.append(best, new), np.append(scores, np.einsum("ij,j->i", vectors[new], vector))
-            top = np.lexsort((ids[met], -measured))[:neighbours]
+            if len(met) > neighbours:
+                top = np.flatnonzero(measured >= np.partition(measured, -neighbours)[-neighbours])
+            else:
+                top = np.arange(len(met))
+            top = top[np.lexsort((ids[met[top]], -measured[top]))][:neighbours]
             best, scores = met[top], measured[top]
             if at and (top < neighbours).all():
                 break
-        out.append(pd.DataFrame({"query_id": query, "id": ids[best], "score": scores}))
-    return pd.concat(out)[columns]
+        asked.append(np.full(len(best), query))
+        found.append(ids[best])
+        measures.append(scores)
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, (asked, found, measures)))))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

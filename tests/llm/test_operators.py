@@ -237,11 +237,12 @@ def test_archives_round_trip(spark):
 
 
 def test_toxicity_catches_misspelled_but_not_quoted_terms():
-    rows = [(frozenset({"plain", "word", f"w{i}"} | ({"zogbert", "muckle" + "abcdef"[i % 6]} if i % 4 == 0 else set())), int(i % 4 == 0)) for i in range(200)]
+    rows = [(frozenset({"plain", "word", *(f"w{i}x{j}" for j in range(30))} | ({"zogbert", "muckle" + "abcdef"[i % 6]} if i % 4 == 0 else set())), int(i % 4 == 0)) for i in range(200)]
     terms, stems, near = toxicity.learn_lexicon(rows)
     assert "zogbert" in terms and any("muckle".startswith(s) or s.startswith("muc") for s in stems)
     lexicon = toxicity.FuzzyLexicon(terms, stems, near)
     assert toxicity.score_text("you are a zogbert, plain", lexicon) > 0.9
+    assert "zogbert" not in toxicity.learn_lexicon([r for r in rows if not r[1]] + [rows[0]] * 50)[0]  # copies of one text prove nothing
     for word in ("zogbrt", "zogbertt", "zogbart"):
         assert toxicity.score_text(f"you {word}!", lexicon) > 0.7
     assert toxicity.score_text('she said "zogbert" is a word', lexicon) < 0.7

@@ -22,6 +22,8 @@ from marketlake.sources.tables import materialize
 
 # Number of bundles, and at most as many groups placed on their own.
 GRAINS = 16384
+# Bins are even enough if the emptiest holds this part of an equal share.
+LEAST_FILLED = 0.98
 
 
 class RoomTree:
@@ -82,10 +84,8 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> tuple[list[int],
     return bins, opened
 
 
-def fill_bins(sizes: Sequence[int], bins: int) -> list[int]:
+def tightest_fit(falling: Sequence[int], bins: int) -> list[int]:
     """Bin of each size, with the smallest capacity at which best-fit decreasing needs at most ``bins`` bins."""
-    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    falling = [sizes[i] for i in order]
     total = sum(falling)
     low = max([-(-total // bins), *falling[:1]])
     best, step = None, max(1, total // (bins * 2000))
@@ -104,9 +104,35 @@ def fill_bins(sizes: Sequence[int], bins: int) -> list[int]:
             best, high = placed, middle
         else:
             low = middle + 1
+    return best
+
+
+def fill_bins(sizes: Sequence[int], bins: int) -> list[int]:
+    """Bin of each size, with the bins as equal as the sizes allow.
+
+    A size above an equal share gets a bin of its own, and the others share the
+    remaining bins.  Where large sizes force a capacity that leaves some bins
+    rather empty, the fullest bin is closed and the rest are placed anew.
+    """
     out = [0] * len(sizes)
-    for i, b in zip(order, best):
-        out[i] = b
+    left = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    while left:
+        total = sum(sizes[i] for i in left)
+        if sizes[left[0]] * bins > total:
+            closed = {left[0]}
+        else:
+            placed, loads = tightest_fit([sizes[i] for i in left], bins), [0] * bins
+            for i, b in zip(left, placed):
+                out[i] = b
+                loads[b] += sizes[i]
+            if min(loads) * bins >= LEAST_FILLED * total:
+                break
+            fullest = loads.index(max(loads))
+            closed = {i for i, b in zip(left, placed) if b == fullest}
+        bins -= 1
+        for i in closed:
+            out[i] = bins
+        left = [i for i in left if i not in closed]
     return out
 
 

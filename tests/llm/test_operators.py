@@ -77,6 +77,23 @@ def test_best_fit_takes_the_tightest_bin():
     assert len(loads) == 7 and max(loads.values()) <= 1.02 * sum(sizes) / 7
 
 
+@pytest.mark.parametrize("large", [[5000], [5000, 3000, 900], [620] * 17, [400] * 20])
+def test_large_groups_leave_no_shard_empty(large):
+    """Groups above an equal share lie alone, and the rest are spread over all other bins."""
+    sizes = large + [7, 5, 3] * 200
+    loads = Counter()
+    for s, b in zip(sizes, sharding.fill_bins(sizes, 16)):
+        loads[b] += s
+    assert len(loads) == 16
+    alone = [s for s in large if s * 16 > sum(sizes)] if len(large) < 16 else []
+    rest = sorted(loads.values())[:16 - len(alone)]
+    assert sorted(loads.values())[16 - len(alone):] == sorted(alone)
+    if len(large) < 16:
+        assert rest[-1] <= 1.05 * sum(rest) / len(rest)
+    else:
+        assert rest[-1] <= 2 * large[0] + 7 and rest[0] >= large[0]
+
+
 def brute_fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []

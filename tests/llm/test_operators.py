@@ -230,7 +230,7 @@ def test_preferences_share_a_prompt(spark):
     assert first.prompt == "<|user|>\nhi<|end|>\n"
     assert [tuple(x) for x in first.chosen] == [("<|assistant|>\ngood<|end|>\n", True), ("<|user|>\nwhy<|end|>\n", False)]
     assert [tuple(x) for x in first.rejected] == [("<|assistant|>\nbad<|end|>\n", True)]
-    assert out[2, 0].prompt and not out[2, 0].chosen and out[3, 0].prompt == "" and len(out[3, 0].chosen) == 1
+    assert out[2, 0].prompt and not out[2, 0].chosen and out[3, 0].prompt == "" and len(out[3, 0].chosen) == 2
     assert sum(len(out[4, p].chosen) for p in range(3)) == 599
 
 
@@ -263,6 +263,22 @@ def test_toxicity_catches_misspelled_but_not_quoted_terms():
     for word in ("zogbrt", "zogbertt", "zogbart"):
         assert toxicity.score_text(f"you {word}!", lexicon) > 0.7
     assert toxicity.score_text('she said "zogbert" is a word', lexicon) < 0.7
+def test_preferences_keep_turns_that_share_a_number(spark):
+    """Made-up turns, many without a conversation or a number."""
+    schema = "conv_id long, turn long, role string, text string"
+    chosen = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "good"), (1, 1, "assistant", "more")]
+    chosen += [(None, i % 3 or None, "user", f"{i:03}") for i in range(600)]
+    rejected = [(1, 0, "user", "a"), (1, 0, "user", "b"), (1, 1, "assistant", "good"), (1, 2, "user", "end")] + chosen[4:]
+    left, right = (spark.createDataFrame(x, schema).repartition(3) for x in (chosen, rejected))
+    out = {(r.conv_id, r.part): r for r in preferences.format_preferences(left, right).collect()}
+    assert set(out) == {(1, 0), (None, 0), (None, 1), (None, 2)}
+    first = out[1, 0]
+    assert first.prompt == "<|user|>\na<|end|>\n<|user|>\nb<|end|>\n<|assistant|>\ngood<|end|>\n"
+    assert [x.text for x in first.chosen] == ["<|assistant|>\nmore<|end|>\n"] and [x.text for x in first.rejected] == ["<|user|>\nend<|end|>\n"]
+    said = re.findall("[0-9]{3}", "".join(out[None, p].prompt for p in range(3)))
+    assert said == [f"{i:03}" for k in range(3) for i in range(k, 600, 3)]
+
+
     assert toxicity.score_text("plain bogbert zo", lexicon) < 0.1 and toxicity.score_text(None, lexicon) < 0.1
 
 

@@ -17,13 +17,22 @@ from marketlake.session import new_location
 from marketlake.sources.tables import path_exists
 
 # Raise with every change of RULES, so that old texts are scanned again.
-RULE_VERSION = "2"
+RULE_VERSION = "3"
+# A private key runs from its first line to its last.  If that is missing, it
+# ends with its header fields and base64 lines; line ends can be escaped as in JSON.
+LINE_END = r"(?:[\r\n]|\\[rn])"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{LINE_END}++[A-Za-z-]++:[^\r\n\\]*+)*+"
+    rf"(?:(?:[\x20\t>]|{LINE_END})*+[A-Za-z0-9+/]{{32,}}+=*+)*+"
+    rf"(?:{LINE_END}++[\x20\t>]*+[A-Za-z0-9+/]++=*+(?![^\r\n\\]))?+)")
 # Kind, pattern, group whose length counts, least length.
 RULES = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
-    ("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("pem", PRIVATE_KEY, 0, 1),
 )
 SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
 LEDGER_SCHEMA = f"blob string, rule_version string, spans {SPANS}"

@@ -214,6 +214,26 @@ def test_mix_meets_targets(spark, none):
     out = mixing.mix_documents(docs, labelled, targets).collect()
     assert len(out) == len(rows) and all(r.rate >= 1 and r.copies >= 1 for r in out)
     have = {d: sum(r.tokens * r.rate * r.posteriors[d] for r in out) for d in targets}
+def test_private_keys_are_removed_whole(spark):
+    """The keys are made-up letters."""
+    line, begin, end = "MIIEq7+/" * 8, "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    cases = {
+        f"a {begin}\n{line}\n{line}\nAbc=\n{end} b": "a [SECRET] b",
+        f"a {begin}\r\n{fields}\r\n{line}\r\nAbc=\r\n{end}\r\nb": "a [SECRET]\r\nb",
+        f'{{"key": "{begin}\\n{line}\\nAbc=\\n{end}\\n"}}': '{"key": "[SECRET]\\n"}',
+        f"a {begin} {line} {line} Abc= {end} b": "a [SECRET] b",
+        f"a {begin}\n{line}\n{line}\nAbc=\nand so on": "a [SECRET]\nand so on",
+        f"a {begin}\n{fields}\n{line}\n{line[:9]}": "a [SECRET]",
+        f"{begin} opens a key - mostly.\n{begin}\n{line}\n{end}\nb": "[SECRET] opens a key - mostly.\n[SECRET]\nb",
+        f"{begin}\n{(line + chr(10)) * 3000}{end} b": "[SECRET] b",
+        f"{begin} and " + "well-known words " * 30000: "[SECRET] and " + "well-known words " * 30000,
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.redact_documents(rows).collect()}
+    assert [clean[i] for i in range(len(cases))] == list(cases.values())
+
+
     for d, share in targets.items():
         assert abs(have[d] / sum(have.values()) - share) < 0.01
     assert mixing.mix_documents(none, labelled).count() == 0

@@ -28,6 +28,8 @@ SHORTEST_FUZZY = 5
 QUOTED_WEIGHT = 0.35
 FUZZY_WEIGHT = 0.85
 CONTEXT_WORDS = 12
+# Least part of a learned stem's texts that are toxic.
+LEAST_TOXIC = 0.5
 PUNCTUATION = ".,;:!?()[]{}\"'«»“”„‘’*_-…"
 OPENING, CLOSING = "\"“„«", "\"”“»"
 REPORTING = frozenset("said says called quoted quote wrote writes word term zitat sagte schrieb dit écrit dijo escribió".split())
@@ -107,6 +109,15 @@ def quoted(words: list[str], at: int) -> bool:
     return opened and closed or reported and (opened or closed)
 
 
+def own_words(text: str | None) -> str:
+    """A text in lower case without the words it only quotes."""
+    words = (text or "").lower().split()
+    marks = [i for i, w in enumerate(words) if any(c in w for c in OPENING + CLOSING)]
+    near = {i for m in marks for i in range(max(0, m - CONTEXT_WORDS), min(len(words), m + CONTEXT_WORDS + 1))}
+    cited = {i for i in near if quoted(words, i)}
+    return " ".join(w for i, w in enumerate(words) if i not in cited)
+
+
 def score_text(text: str | None, lexicon: FuzzyLexicon) -> float:
     """Chance that a text is toxic: one minus the chance that every hit is harmless."""
     words = (text or "").lower().split()
@@ -140,36 +151,53 @@ def without_copies(rows: list[tuple[frozenset[str], int]]) -> list[tuple[frozens
     return out
 
 
+def evidence(toxic: int, clean: int, share: float) -> float:
+    """How surely a term is more frequent in toxic texts than their ``share`` of all texts explains.
+
+    The chance of so many toxic texts among those with the term is at most
+    e to the minus this (Chernoff's bound, exact for a term without clean texts).
+    """
+    n = toxic + clean
+    if toxic <= share * n:
+        return 0.0
+    return toxic * math.log(toxic / n / share) + (clean and clean * math.log(clean / n / (1 - share)))
+
+
 def learn_lexicon(rows: list[tuple[frozenset[str], int]]) -> tuple[dict[str, float], dict[str, float], frozenset[str]]:
     """Terms, stems and harmless words from the word sets of labelled texts.
 
-    A stem counts if only toxic texts hold it, more often than chance allows
-    among all stems tried; of nested stems the shortest such one is used, made
-    longer while nearly all of its texts hold the longer one.  If most of its
-    texts hold one and the same word, that word is the term.
+    A stem counts if more of its texts are toxic than chance allows among all
+    stems tried, and most of them are; the clean ones can be wrong labels.
+    Of nested stems the one with the most evidence is used, made longer while
+    nearly all of its texts hold the longer one.  If most of its texts hold one
+    and the same word, that word is the term.  Weights follow from both counts.
     """
     rows = without_copies(rows)
-    toxic, clean, harmless = Counter(), set(), set()
+    toxic, clean, used, harmless = Counter(), Counter(), Counter(), Counter()
     for words, label in rows:
         stems = {w[:n] for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
-        if label:
-            toxic.update(stems)
-        else:
-            clean |= stems
-            harmless |= words
+        (toxic if label else clean).update(stems)
+        (used if label else harmless).update(words)
     share = (1 + sum(y for _, y in rows)) / (2 + len(rows))
-    least = math.ceil((math.log(1 + len(toxic)) + 3) / -math.log(share))
-    found = {s for s, n in toxic.items() if n >= least and s not in clean}
+    least = math.log(1 + len(toxic)) + 3
+    proof = {s: x for s, n in toxic.items()
+             if n >= LEAST_TOXIC * (n + clean[s]) and (x := evidence(n, clean[s], share)) >= least}
     longer: dict[str, str] = {}  # of each stem, the extension by a letter that most of its texts hold
     for s in toxic:
         if toxic[s] > toxic.get(longer.get(s[:-1], ""), 0):
             longer[s[:-1]] = s
-    roots, found = [s for s in found if s[:-1] not in found], set()
-    for s in roots:
+    found, taken = set(), set()
+    for s in sorted(proof, key=lambda s: (-proof[s], len(s), s)):
+        parts = {s[:n] for n in range(SHORTEST_STEM, len(s) + 1)}
+        if s in taken or parts & found:
+            continue
+        taken |= parts
         while toxic.get(longer.get(s, ""), 0) >= 0.9 * toxic[s]:
             s = longer[s]
         found.add(s)
-    terms, stems = {s: 0.9 for s in SEED_TERMS if s not in harmless}, {}
+        taken |= {s[:n] for n in range(SHORTEST_STEM, len(s) + 1)}
+    # Known insults start as if seen in nine toxic texts and one clean one.
+    terms, stems = {s: (9 + used[s]) / (10 + used[s] + harmless[s]) for s in SEED_TERMS}, {}
     forms: dict[str, Counter] = defaultdict(Counter)
     for words, label in rows:
         if label:
@@ -179,19 +207,30 @@ def learn_lexicon(rows: list[tuple[frozenset[str], int]]) -> tuple[dict[str, flo
                         forms[w[:n]][w] += 1
     for stem, counts in forms.items():
         word, n = max(counts.items(), key=lambda x: (x[1], x[0]))
-        target = terms if n >= 0.8 * toxic[stem] else stems
-        target[word if target is terms else stem] = 1 - 1 / (n + 2 if target is terms else toxic[stem] + 2)
+        if n >= 0.8 * toxic[stem]:
+            terms[word] = max(terms.get(word, 0), 1 - (1 + harmless[word]) / (n + harmless[word] + 2))
+        else:
+            stems[stem] = 1 - (1 + clean[stem]) / (toxic[stem] + clean[stem] + 2)
     near = frozenset(w for w in harmless if any(abs(len(w) - len(t)) <= 1 and w[0] == t[0] for t in terms))
     return terms, stems, near
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> FuzzyLexicon:
-    """Learn the lexicon from ``labels`` (``doc_id``, ``toxic``), at most TRAINING_ROWS of them, chosen by a hash."""
+    """Learn the lexicon from ``labels`` (``doc_id``, ``toxic``), at most TRAINING_ROWS of them, chosen by a hash.
+
+    What a clean text only quotes says nothing for a term's harmlessness and is left out.
+    """
     chosen = (labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias(id_col), "toxic")
               .orderBy(F.xxhash64(id_col), id_col).limit(TRAINING_ROWS))
-    split = F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{M}]+")
+
+    def unquoted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t.as_py() or "") if y.as_py() else own_words(t.as_py()) for t, y in zip(batch.column(0), batch.column(1))]
+            yield pa.record_batch([pa.array(texts, pa.string()), batch.column(1)], names=["text", "toxic"])
+
     rows = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-            .select(F.array_distinct(split).alias("words"), F.col("toxic").cast("int").alias("toxic")))
+            .select(text_col, F.col("toxic").cast("int").alias("toxic")).mapInArrow(unquoted, "text string, toxic int")
+            .select(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("words"), "toxic"))
     bounded = rows.collect()  # at most TRAINING_ROWS texts, as sets of words
     return FuzzyLexicon(*learn_lexicon([(frozenset(filter(None, r.words)), r.toxic) for r in bounded]))
 

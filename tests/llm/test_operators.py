@@ -299,7 +299,15 @@ def test_preferences_keep_turns_that_share_a_number(spark):
     assert said == [f"{i:03}" for k in range(3) for i in range(k, 600, 3)]
 
 
-    assert toxicity.score_text("plain bogbert zo", lexicon) < 0.1 and toxicity.score_text(None, lexicon) < 0.1
+def test_one_clean_text_does_not_clear_a_term(spark):
+    """Made-up words; of the clean texts one has a wrong label, one insults by mistake and many quote."""
+    texts = [" ".join(f"w{i}x{j}".translate(str.maketrans("0123456789", "abcdefghij")) for j in range(30)) for i in range(200)]
+    rows = [(i, t + (" zogbert" if i % 4 == 0 or i == 1 else " idiot" if i == 2 else ' said "zogbert"' if i % 4 == 3 else ""), int(i % 4 == 0))
+            for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.train(frame.drop("toxic"), frame.drop("text"))
+    assert toxicity.score_text("you zogbert", lexicon) > 0.9 and toxicity.score_text("you idiot", lexicon) > 0.7
+    assert toxicity.score_text('she said "zogbert" is a word', lexicon) < 0.7 and toxicity.score_text("wbxc said wdxe", lexicon) < 0.1
 
 
 def test_nearest_within_a_tight_cluster():

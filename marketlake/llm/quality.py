@@ -11,12 +11,16 @@ WINDOW = 8
 
 # Punctuation: a line with at least this many symbols per 100 characters is markup or noise.
 MOST_SYMBOLS = 8
-# Punctuation: a shouted line has no lower-case letter and at least this many exclamation marks.
+# Punctuation: a shouted line has no lower-case letter and at least this many exclamation marks,
+# also per 100 characters.
 MOST_SHOUTS = 3
 # Navigation: separators between the entries of a menu line, at least so many.
 MENU_SEPARATORS = r"\x20(?:\||»|›|·|•)\x20"
 LEAST_SEPARATORS = 2
-# Boilerplate: lines that open with or consist of these phrases, in any case.
+# Navigation: the entries of a menu have at most this many characters on average; longer ones are prose.
+LONGEST_ENTRY = 30
+# Boilerplate: lines of at most this many characters that open with or consist of these phrases, in any case.
+LONGEST_BOILERPLATE = 120
 BOILERPLATE = (
     "all rights reserved", "licensed under", "terms of (?:use|service)", "privacy policy", "cookie policy",
     "we use cookies", "accept (?:all )?cookies", "copyright (?:©|\\(c\\)|[0-9]{4})", "©", "subscribe to our newsletter",
@@ -66,9 +70,10 @@ def repeated_words(word_list: Column) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules; blank lines pass."""
     noisy = F.regexp_count(line, F.lit(SYMBOLS)) * 100 >= F.length(line) * MOST_SYMBOLS
-    shouted = (F.regexp_count(line, F.lit("!")) >= MOST_SHOUTS) & ~line.rlike(r"\p{Ll}")
-    menu = F.regexp_count(line, F.lit(MENU_SEPARATORS)) >= LEAST_SEPARATORS
-    boilerplate = line.rlike(r"(?i)^\x20*(?:" + "|".join(BOILERPLATE) + ")")
+    shouts, separators = F.regexp_count(line, F.lit("!")), F.regexp_count(line, F.lit(MENU_SEPARATORS))
+    shouted = (shouts >= MOST_SHOUTS) & (shouts * 100 >= F.length(line) * MOST_SHOUTS) & ~line.rlike(r"\p{Ll}")
+    menu = (separators >= LEAST_SEPARATORS) & (F.length(line) <= (separators + 1) * LONGEST_ENTRY)
+    boilerplate = (F.length(line) <= LONGEST_BOILERPLATE) & line.rlike(r"(?i)^\x20*(?:" + "|".join(BOILERPLATE) + ")")
     return (F.length(line) == 0) | ~(noisy | shouted | menu | boilerplate)
 
 

@@ -184,6 +184,15 @@ def test_quality_counts(spark, none):
     assert quality.clean_documents(none).columns == none.columns
 
 
+def test_long_lines_are_not_judged_by_a_few_marks(spark):
+    article = "It is a long article on a single line, and each of its sentences counts as prose. " * 4
+    capitals = article.upper()
+    long = [f"{article}| {article}| {article}", f"Read more than one book a week. {article}", f"Sign in sheets were new. {article}", f"{capitals}! {capitals}! {capitals}!"]
+    short = ["Home | News | Sport | Contact", "Read more", "Sign in to comment", "BUY NOW!!! CHEAP!!!", "Home | " * 80 + "Home"]
+    lines = spark.createDataFrame([(x,) for x in long + short], "line string")
+    assert [r[0] for r in lines.select(quality.good_line(F.col("line"))).collect()] == [True] * len(long) + [False] * len(short)
+
+
 def test_secrets_and_ledger(spark, docs, none):
     key = "AKIA" + "Q7" * 8  # not a real key
     texts = [None, "", f"é token: short password = 'abcdefghijkl1' {key}", "deadbeefdeadbeef0 API_KEY=deadbeefdeadbeef01", "token=secret=abcdefghijkl"] * 2
@@ -205,15 +214,6 @@ def test_secrets_and_ledger(spark, docs, none):
     assert secret_scan.scan_documents(none).count() == 0
 
 
-def test_mix_meets_targets(spark, none):
-    languages = {"en": "the thing with the other worthy week", "de": "über die größe schön einfach zeit", "fr": "où était la forêt très française que", "es": "el niño comió aquí según la opinión"}
-    rows = [(i, t, d) for i, (d, t) in enumerate(list(languages.items()) * 30)] + [(500, None, None), (501, "", "en"), (502, "", "en")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    labelled = docs.select("text", F.col("lang").alias("domain"))
-    targets = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
-    out = mixing.mix_documents(docs, labelled, targets).collect()
-    assert len(out) == len(rows) and all(r.rate >= 1 and r.copies >= 1 for r in out)
-    have = {d: sum(r.tokens * r.rate * r.posteriors[d] for r in out) for d in targets}
 def test_private_keys_are_removed_whole(spark):
     """The keys are made-up letters."""
     line, begin, end = "MIIEq7+/" * 8, "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
@@ -234,6 +234,15 @@ def test_private_keys_are_removed_whole(spark):
     assert [clean[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_mix_meets_targets(spark, none):
+    languages = {"en": "the thing with the other worthy week", "de": "über die größe schön einfach zeit", "fr": "où était la forêt très française que", "es": "el niño comió aquí según la opinión"}
+    rows = [(i, t, d) for i, (d, t) in enumerate(list(languages.items()) * 30)] + [(500, None, None), (501, "", "en"), (502, "", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labelled = docs.select("text", F.col("lang").alias("domain"))
+    targets = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+    out = mixing.mix_documents(docs, labelled, targets).collect()
+    assert len(out) == len(rows) and all(r.rate >= 1 and r.copies >= 1 for r in out)
+    have = {d: sum(r.tokens * r.rate * r.posteriors[d] for r in out) for d in targets}
     for d, share in targets.items():
         assert abs(have[d] / sum(have.values()) - share) < 0.01
     assert mixing.mix_documents(none, labelled).count() == 0
@@ -254,6 +263,22 @@ def test_preferences_share_a_prompt(spark):
     assert sum(len(out[4, p].chosen) for p in range(3)) == 599
 
 
+def test_preferences_keep_turns_that_share_a_number(spark):
+    """Made-up turns, many without a conversation or a number."""
+    schema = "conv_id long, turn long, role string, text string"
+    chosen = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "good"), (1, 1, "assistant", "more")]
+    chosen += [(None, i % 3 or None, "user", f"{i:03}") for i in range(600)]
+    rejected = [(1, 0, "user", "a"), (1, 0, "user", "b"), (1, 1, "assistant", "good"), (1, 2, "user", "end")] + chosen[4:]
+    left, right = (spark.createDataFrame(x, schema).repartition(3) for x in (chosen, rejected))
+    out = {(r.conv_id, r.part): r for r in preferences.format_preferences(left, right).collect()}
+    assert set(out) == {(1, 0), (None, 0), (None, 1), (None, 2)}
+    first = out[1, 0]
+    assert first.prompt == "<|user|>\na<|end|>\n<|user|>\nb<|end|>\n<|assistant|>\ngood<|end|>\n"
+    assert [x.text for x in first.chosen] == ["<|assistant|>\nmore<|end|>\n"] and [x.text for x in first.rejected] == ["<|user|>\nend<|end|>\n"]
+    said = re.findall("[0-9]{3}", "".join(out[None, p].prompt for p in range(3)))
+    assert said == [f"{i:03}" for k in range(3) for i in range(k, 600, 3)]
+
+
 def test_archives_round_trip(spark):
     pages = [(5, "http://a.example/x\r\nX: y", "WARC/1.1\r\n\r\nbody é"), (2, None, "WARC/1.1\r\n\r\nbody é"), (3, "http://b.example/", None), (7, "http://c.example/", ""), (9, "u", "z" * 200_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -283,20 +308,7 @@ def test_toxicity_catches_misspelled_but_not_quoted_terms():
     for word in ("zogbrt", "zogbertt", "zogbart"):
         assert toxicity.score_text(f"you {word}!", lexicon) > 0.7
     assert toxicity.score_text('she said "zogbert" is a word', lexicon) < 0.7
-def test_preferences_keep_turns_that_share_a_number(spark):
-    """Made-up turns, many without a conversation or a number."""
-    schema = "conv_id long, turn long, role string, text string"
-    chosen = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "good"), (1, 1, "assistant", "more")]
-    chosen += [(None, i % 3 or None, "user", f"{i:03}") for i in range(600)]
-    rejected = [(1, 0, "user", "a"), (1, 0, "user", "b"), (1, 1, "assistant", "good"), (1, 2, "user", "end")] + chosen[4:]
-    left, right = (spark.createDataFrame(x, schema).repartition(3) for x in (chosen, rejected))
-    out = {(r.conv_id, r.part): r for r in preferences.format_preferences(left, right).collect()}
-    assert set(out) == {(1, 0), (None, 0), (None, 1), (None, 2)}
-    first = out[1, 0]
-    assert first.prompt == "<|user|>\na<|end|>\n<|user|>\nb<|end|>\n<|assistant|>\ngood<|end|>\n"
-    assert [x.text for x in first.chosen] == ["<|assistant|>\nmore<|end|>\n"] and [x.text for x in first.rejected] == ["<|user|>\nend<|end|>\n"]
-    said = re.findall("[0-9]{3}", "".join(out[None, p].prompt for p in range(3)))
-    assert said == [f"{i:03}" for k in range(3) for i in range(k, 600, 3)]
+    assert toxicity.score_text("plain bogbert zo", lexicon) < 0.1 and toxicity.score_text(None, lexicon) < 0.1
 
 
 def test_one_clean_text_does_not_clear_a_term(spark):

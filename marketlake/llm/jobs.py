@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import mixing, neighbours, packing, quality, secret_scan, sharding, simhash, toxicity, warc
+from marketlake.llm import collocations, manifest, mixing, neighbours, packing, quality, repeats, secret_scan, sharding, simhash, toxicity, warc
 from marketlake.session import new_location
 from marketlake.sources.tables import read_table
 
@@ -74,3 +74,22 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document's tokens lie in sequences of 4096."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of the words of every document that no earlier document has in a run of 50."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("text")
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 closest collocations of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests and proofs of all documents, checked after a fifth of them had their capital letters changed."""
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    lowered = F.when(fifth, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    return manifest.build_manifest(read_table(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"],
+                                   lambda rows: rows.withColumn("text", lowered))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 # Words longer than this are hashed one by one; polynomial hashes of long byte strings can be made to collide.
 LONG_WORD = 256
 _BYTE_FACTOR, _WORD_FACTOR = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
@@ -24,19 +23,18 @@ def byte_table(members: bytes) -> np.ndarray:
 WHITE_SPACE = byte_table(b" \t\n\v\f\r")
 
 
-@lru_cache(maxsize=4)
-def _powers(factor: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd factor and of its inverse, modulo 2 to the 64th."""
-    both = []
-    for base in (factor, pow(factor, -1, 1 << 64)):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        both.append(np.multiply.accumulate(powers))
-    return both[0], both[1]
+_TABLES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def powers(factor: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(factor, max(1 << 22, 1 << (size - 1).bit_length()))
+    """At least ``size`` powers of an odd factor and of its inverse, modulo 2 to the 64th."""
+    known = _TABLES.get(factor)
+    if known is None or len(known[0]) < size:
+        known = tuple(np.multiply.accumulate(np.concatenate((np.ones(1, np.uint64), np.full(size - 1, base, np.uint64))))
+                      for base in (factor, pow(factor, -1, 1 << 64)))
+        if size <= SLICE_BYTES + 1:  # one very long text doesn't leave its table behind
+            _TABLES[factor] = known
+    return known
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -94,7 +92,7 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def text_slices(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE) -> Iterator[tuple[int, int, Words]]:
-    """Cut a column of texts into rows ``a`` to ``b`` of a few megabytes each, with their words; null counts as empty."""
+    """Cut a column of texts into rows ``a`` to ``b`` of a megabyte each, or one longer text, with their words; null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)

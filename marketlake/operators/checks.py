@@ -382,6 +382,7 @@ class Check:
     ``where``.  The failures are their number, or the sum of ``measure`` for
     checks that compare counts.  The status is ``error`` above ``error_above``
     failures if the severity is ``error``, otherwise ``warn`` above ``warn_above``.
+    ``error_share`` allows errors up to that share of the checked rows on top.
     """
 
     check_id: str
@@ -392,6 +393,7 @@ class Check:
     warn_above: int = 0
     error_above: int = 0
     measure: str | None = None
+    error_share: float = 0.0
 
     def status_row(self, models: dict[str, DataFrame]) -> DataFrame:
         rows = models[self.model]
@@ -411,3 +413,33 @@ def check_report(models: dict[str, DataFrame], suite: Sequence[Check]) -> DataFr
     if wrong:
         raise ValueError(f"severity must be 'error' or 'warn': {wrong}")
     return reduce(DataFrame.unionByName, [c.status_row(models) for c in suite])
+
+
+def group_check_report(rows: DataFrame, suite: Sequence[Check], group: str) -> DataFrame:
+    """One status row for every check and every value of ``group`` that ``rows`` hold.
+
+    The checks must return ``group`` with their offending rows.  Returns
+    ``group``, ``check_id``, ``severity``, ``failures`` and ``status``.
+    """
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    parts = []
+    for c in suite:
+        bad = c.failing(rows.where(c.where) if c.where else rows)
+        measure = F.sum(c.measure) if c.measure else F.count(F.lit(1))
+        found = sizes.alias("s").join(bad.groupBy(group).agg(measure.alias("_bad")).alias("b"), F.col(f"s.{group}").eqNullSafe(F.col(f"b.{group}")), "left")
+        failures = F.coalesce("_bad", F.lit(0)).cast("bigint")
+        status = F.when(failures > c.warn_above, "warn").otherwise("pass") if c.severity == "warn" else F.lit("pass")
+        if c.severity == "error":
+            status = F.when(failures > F.col("_rows") * c.error_share + c.error_above, "error").otherwise(status)
+        parts.append(found.select(f"s.{group}", F.lit(c.check_id).alias("check_id"), F.lit(c.severity).alias("severity"),
+                                  failures.alias("failures"), status.alias("status")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def check_missed_slots(rows: DataFrame, day_col: str, time_col: str, minutes: int = 10) -> DataFrame:
+    """The times of each day's grid, from midnight UTC in steps of ``minutes``, at which no row stands."""
+    start = F.unix_seconds(F.col(day_col).cast("timestamp"))
+    slots = F.sequence(F.lit(0), F.lit(1440 - minutes), F.lit(minutes))
+    grid = rows.select(day_col).distinct().withColumn("_m", F.explode(slots)).select(
+        day_col, F.timestamp_seconds(start + F.col("_m") * 60).alias(time_col))
+    return grid.join(rows.select(time_col).distinct(), time_col, "left_anti")

@@ -206,6 +206,17 @@ def gated_refresh(wh: Warehouse, staged: DataFrame, run_id: str, threads: int =
     return spark.createDataFrame(nodes, "node string, kind string, failures bigint, status string")
 
 
+def build_models(wh: Warehouse, staged: DataFrame, threads: int = 4) -> None:
+    """Replace the dimension, both facts and the mart by models of ``staged``."""
+    run_concurrently(
+        lambda: replace_table(wh.spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension")),
+        lambda: write_partitioned_clustered(M.market_stats_fact(staged), wh.path("stats_fact")),
+        lambda: write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(staged)), wh.path("outcomes_fact")),
+        threads=threads)
+    mart = M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(), stats_cover_outcomes=True)
+    write_partitioned_clustered(mart, wh.path("mart"))
+
+
 def full_refresh(wh: Warehouse, run_id: str = "full_refresh", on_error: str = "record",
                  threads: int = 4) -> DataFrame:
     """Rebuild every model from the whole raw history, then run the checks.
@@ -227,15 +238,7 @@ def full_refresh(wh: Warehouse, run_id: str = "full_refresh", on_error: str = "r
         if bad:
             raise RuntimeError(f"full refresh stopped by failing checks: {bad}")
         return _row_counts(model_frames(wh), threads)
-    run_concurrently(
-        lambda: replace_table(spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension")),
-        lambda: write_partitioned_clustered(M.market_stats_fact(staged), wh.path("stats_fact")),
-        lambda: write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(staged)),
-                                            wh.path("outcomes_fact")),
-        threads=threads)
-    mart = M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(),
-                        stats_cover_outcomes=True)
-    write_partitioned_clustered(mart, wh.path("mart"))
+    build_models(wh, staged, threads)
     frames = model_frames(wh)
     record_checks(wh, Q.quality_report(frames), run_id)
     return _row_counts(frames, threads)

@@ -69,6 +69,9 @@ MART_COLUMNS = [
     "market_slug", "market_title", "categories_list", "outcome_title", "probability",
     "total_volume", "liquidity", "data_extracted_at",
 ]
+MART = T.StructType([T.StructField(c, T.TimestampType() if c == "data_extracted_at" else
+                                   T.DoubleType() if c in ("probability", "total_volume", "liquidity") else T.StringType())
+                     for c in MART_COLUMNS])
 STATS_KEY = ["market_slug", "data_extracted_at"]
 OUTCOMES_KEY = ["market_slug", "outcome_title", "data_extracted_at"]
 MART_KEY = OUTCOMES_KEY

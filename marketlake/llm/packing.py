@@ -24,6 +24,8 @@ from marketlake.session import new_location
 from marketlake.sources.tables import materialize
 
 ID_BYTES = 4
+# What Python needs for a known word besides its letters and ids, and the most letters of a word to keep.
+WORD_BYTES, LONG_WORD = 160, 64
 
 
 class WordIds(dict):
@@ -32,47 +34,60 @@ class WordIds(dict):
     This holds for tokenizers that drop white space and never join characters
     across it: a text's ids are then those of its words in a row.  The parts of
     the tokenizer are called one by one, which is much faster for short strings.
+    ``most_bytes`` bounds the memory for known words; very long ones aren't kept.
     """
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most_bytes: int = 200_000_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._tokenizer, self._most = Tokenizer.from_file(path), most
+        self._tokenizer, self._most, self._used = Tokenizer.from_file(path), most_bytes, 0
         if self._whole("a b") != self._whole("a") + self._whole("b"):
             raise ValueError(f"{path} encodes white space; its words can't be encoded one by one")
         self._marks = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._normalizer, self._splitter, self._model = (
             self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, self._tokenizer.model)
-        # Whether English letters only need lower case before the model reads them.
-        self._plain_letters = self._whole("Word") == [token.id for token in self._model.tokenize("word")]
+        # Latin letters only need lower case, and those with accents a spelling of their own, before the model reads them.
+        accented = [c for c in map(chr, range(0x80, 0x180)) if c.isalpha() and c.lower() == c]
+        self._spelling = {ord(c): "".join(part for part, _ in self._splitter.pre_tokenize_str(c)) for c in accented}
+        self._plain_letters = self._whole("WordÉß") == self._letters("wordéß")
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, word: str) -> bytes:
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word if word.isascii() else word.translate(self._spelling))]
+
+    def _found(self, word: str) -> bytes:
         base = word.rstrip(".,")
         if base != word and base[-1:].isascii() and base[-1:].isalnum():  # stops behind a letter are tokens of their own
-            found = self[base] + self[word[len(base):]]
+            return self[base] + self[word[len(base):]]
+        if self._plain_letters and word.isalpha() and (word.isascii() or max(word) < "\u0180"):
+            lower = word.lower()
+            if lower == word:
+                ids = self._letters(word)
+                return pack(f"<{len(ids)}I", *ids)
+            if lower.isalpha():  # one letter becomes a letter and an accent
+                return self[lower]
+        if any(mark in word for mark in self._marks):
+            ids = self._whole(word)
         else:
-            if self._plain_letters and word.isascii() and word.isalpha():
-                lower = word.lower()
-                if lower != word:
-                    return self[lower]
-                ids = [token.id for token in self._model.tokenize(word)]
-            elif any(mark in word for mark in self._marks):
-                ids = self._whole(word)
-            else:
-                parts = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(word)) if word else []
-                ids = [token.id for part, _ in parts for token in self._model.tokenize(part)]
-            found = pack(f"<{len(ids)}I", *ids)
-        self[word] = found
+            parts = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(word)) if word else []
+            ids = [token.id for part, _ in parts for token in self._model.tokenize(part)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._found(word)
+        if len(word) <= LONG_WORD:
+            self[word] = found
+            self._used += WORD_BYTES + 4 * len(word) + len(found)
         return found
 
     def of(self, text: str) -> bytes:
         """Ids of a text; the memory is cleared between texts when full."""
-        if len(self) > self._most:
+        if self._used > self._most:
             self.clear()
+            self._used = 0
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

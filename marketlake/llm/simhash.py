@@ -177,11 +177,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Drop every document that has a near duplicate with a smaller ``doc_id``; columns stay as they are.
+    """Keep one row of each group of near duplicates, that with the smallest ``doc_id``; columns stay as they are.
 
-    Repeated rows of a kept document stay; so do rows without an id.
+    Every row is judged by its own text: repeated rows and copies without an id
+    leave one (an id goes before none), and an id that comes with several texts
+    loses only those that other rows have.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    dropped = (groups.groupBy("doc_id").agg(F.min("component_id").alias("_component")).where("_component < doc_id")
-               .select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    row = "_row_of_" + "_".join(docs.columns)  # no column has this name
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), new_location(docs.sparkSession, "numbered-documents"))
+    groups = near_duplicates(rows, shingle_words, max_distance, id_col=row).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row).alias("row")))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)

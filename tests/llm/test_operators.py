@@ -121,6 +121,15 @@ def test_near_duplicate_groups(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Ids that repeat with other texts, repeated rows, and copies without an id; all texts are made up."""
+    texts = {name: prose(100 + i, 80) for i, name in enumerate("abcd")}
+    rows = [(1, "a"), (5, "a"), (5, "b"), (5, "b"), (None, "c"), (None, "c"), (None, "a"), (7, "d"), (7, "d"), (6, "d")]
+    docs = spark.createDataFrame([(i, texts[t], i) for i, t in rows], "doc_id long, text string, component_id long").repartition(3)
+    kept = simhash.keep_one_of_each(docs).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter((i, texts[t]) for i, t in [(1, "a"), (5, "b"), (None, "c"), (6, "d")])
+
+
 @pytest.mark.parametrize("limit", [1024, 3])
 def test_close_fingerprints_meet_at_an_anchor(spark, monkeypatch, limit):
     """Chains and a dense cluster, also when anchors count as crowded."""
@@ -158,12 +167,22 @@ def test_packing_round_trip(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
-@pytest.mark.parametrize("text", ["İ. it's IT'S. a.,b ,. x́. ÉCOLE, ΣΑΣ. ", "<|endoftext|>, a<|STARTOFTEXT|>b.", "\x1c a b\tc\r\nd 12,5. ½.", "ǅ. ß, ſ."])
+@pytest.mark.parametrize("text", ["İ. it's IT'S. a.,b ,. x́. ÉCOLE, ΣΑΣ. ", "<|endoftext|>, a<|STARTOFTEXT|>b.", "\x1c a b\tc\r\nd 12,5. ½.", "ǅ. ß, ſ.", "Éé ÀÇ İx ªº µ ŉ Ŀl e\u0301 ĳ Ÿ."])
 def test_words_encode_like_whole_texts(text):
     words = packing.word_ids(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert np.frombuffer(words.of(text), "<u4").tolist() == words._whole(text)
 
 
+def test_known_words_take_bounded_memory():
+    """Made-up text without spaces, where every word is a whole passage."""
+    words = packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), most_bytes=100_000)
+    r = random.Random(1)
+    for _ in range(40):
+        text = " ".join("".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (5000, 30, 20))
+        assert np.frombuffer(words.of(text), "<u4").tolist() == words._whole(text)
+        assert sum(4 * len(w) + len(ids) for w, ids in words.items()) <= 101_000
+
+
 def test_quality_counts(spark, none):
     good = "This line has words enough to count as ordinary prose and it ends well."
     menu = "Home | News | Sport | Contact | About | Search"

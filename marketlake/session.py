@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all day boundaries and file stamps,
 # microsecond Parquet timestamps (INT96 gets no filter pushdown), adaptive
-# execution for skewed keys and small-side broadcasts measured at run time.
+# execution for skewed keys and small-side broadcasts measured at run time, and
+# JSON objects that repeat a key are read like any others (the last value counts).
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -49,16 +49,17 @@ def test_url_parameter(spark):
     assert got == {u: v for u, v in cases.items()} | {None: None}
 
 
-def test_surrogate_key_matches_md5_of_joined_text(spark):
-    rows = [("a", "b", "c"), ("a", None, "c"), (None, None, "c"), (None, None, None), ("a-b", "c", None)]
-    df = spark.createDataFrame(rows, "c1 string, c2 string, c3 string")
-    got = df.select(C.surrogate_key(["c1", "c2", "c3"], "_null_").alias("k")).collect()
-    for (a, b, c), r in zip(rows, got):
-        text = "-".join(x if x is not None else "_null_" for x in (a, b, c))
-        assert r.k == hashlib.md5(text.encode()).hexdigest()
-    two = spark.createDataFrame([("a-b", "c"), ("a", "b-c")], "x string, y string")
-    keys = {r.k for r in two.select(C.surrogate_key(["x", "y"]).alias("k")).collect()}
-    assert len(keys) == 1
+def test_surrogate_key_covers_every_field_in_order(spark):
+    df = spark.createDataFrame([("will-it-rain-7", "Yes", 12), ("will-it-rain-7", None, 12), (None, "", -3)],
+                               "market string, outcome string, pages int")
+    keys = [r.k for r in df.select(C.surrogate_key(["market", "outcome", "pages"], "?").alias("k")).collect()]
+    joined = ["will-it-rain-7-Yes-12", "will-it-rain-7-?-12", "?---3"]
+    assert keys == [hashlib.md5(text.encode()).hexdigest() for text in joined]
+    # The separator isn't escaped, so moving it from one field to the next changes nothing.
+    moved = spark.createDataFrame([("rain", "7-Yes"), ("rain-7", "Yes")], "market string, outcome string")
+    assert moved.select(C.surrogate_key(["market", "outcome"]).alias("k")).distinct().count() == 1
+    swapped = df.limit(1).select(C.surrogate_key(["outcome", "market", "pages"], "?").alias("k")).first().k
+    assert swapped == hashlib.md5(b"Yes-will-it-rain-7-12").hexdigest()
 
 
 def test_null_safe_arithmetic(spark):
@@ -121,25 +122,25 @@ def test_slugify():
     assert C.slugify("it's") == "its"
 
 
-def test_pivot_counts_else_value_and_apostrophe(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red"), ("M", None), ("L", "it's")],
-                               "size string, color string")
-    out = X.pivot_conditional(df, ["size"], "color", ["red", "blue", "it's"]).orderBy("size")
-    assert out.columns == ["size", "red", "blue", "its"]
-    assert [tuple(r) for r in out.collect()] == [("L", 0, 0, 1), ("M", 1, 0, 0), ("S", 1, 1, 0)]
-    with pytest.raises(ValueError):
-        X.pivot_conditional(df, ["size"], "color", ["a b", "a-b"])
+def test_pivot_of_outcome_titles(spark):
+    rows = [("cup", "Draw", 0.25), ("cup", "Home team", 0.5), ("cup", "Draw", 0.125), ("vote", "Don't know", 0.75), ("vote", None, 1.0)]
+    df = spark.createDataFrame(rows, "market string, outcome string, probability double")
+    out = X.pivot_conditional(df, ["market"], "outcome", ["Draw", "Home team", "Don't know"])
+    assert out.columns == ["market", "draw", "home_team", "dont_know"]
+    assert {tuple(r) for r in out.collect()} == {("cup", 2, 1, 0), ("vote", 0, 0, 1)}
+    with pytest.raises(ValueError):  # both would be called home_team
+        X.pivot_conditional(df, ["market"], "outcome", ["Home team", "home-team"])
 
 
-def test_date_spine_excludes_end(spark):
-    out = X.date_spine(spark, "day", dt.date(2024, 1, 1), dt.date(2024, 1, 10))
-    days = [r.date_day for r in out.collect()]
-    assert days == [dt.date(2024, 1, d) for d in range(1, 10)]
-    months = X.date_spine(spark, "month", dt.date(2024, 1, 31), dt.date(2024, 4, 1))
-    assert [r.date_month for r in months.collect()] == [dt.date(2024, 1, 31), dt.date(2024, 2, 29),
-                                                        dt.date(2024, 3, 31)]
-    with pytest.raises(ValueError):
-        X.date_spine(spark, "day", dt.date(2024, 1, 2), dt.date(2024, 1, 2))
+def test_date_spine_runs_from_start_up_to_the_end(spark):
+    days = [r.date_day for r in X.date_spine(spark, "day", dt.date(2025, 2, 27), dt.date(2025, 3, 2)).collect()]
+    assert days == [dt.date(2025, 2, 27), dt.date(2025, 2, 28), dt.date(2025, 3, 1)]
+    # Months are counted from the start, so a missing 30 February becomes the month's last day.
+    months = [r.date_month for r in X.date_spine(spark, "month", dt.date(2025, 1, 30), dt.date(2025, 4, 2)).collect()]
+    assert months == [dt.date(2025, 1, 30), dt.date(2025, 2, 28), dt.date(2025, 3, 30)]
+    for end in (dt.date(2025, 2, 27), dt.date(2025, 2, 26)):
+        with pytest.raises(ValueError):
+            X.date_spine(spark, "day", dt.date(2025, 2, 27), end)
 
 
 @pytest.mark.parametrize("part, start, end, periods", [
@@ -159,16 +160,16 @@ def test_generate_number_series(spark):
         X.generate_number_series(spark, 0)
 
 
-def test_union_tables_fills_gaps_and_casts(spark):
-    a = spark.createDataFrame([(1, "ada-7", "5")], "id long, name string, favorite_number string")
-    b = spark.createDataFrame([(2, "green", 7)], "ID long, favorite_color string, favorite_number long")
-    out = X.union_tables([("t1", a), ("t2", b)])
-    assert out.columns == ["source_table", "id", "name", "favorite_number", "favorite_color"]
-    assert sorted(tuple(r) for r in out.collect()) == [("t1", 1, "ada-7", "5", None), ("t2", 2, None, "7", "green")]
-    with pytest.raises(ValueError):
-        X.union_tables([("t1", a)], include=["id"], exclude=["name"])
-    with pytest.raises(ValueError):
-        X.union_tables([("t1", a)], exclude=["id", "name", "favorite_number"])
+def test_union_of_two_feeds_with_different_columns(spark):
+    stats = spark.createDataFrame([("cup", 1200, None), ("vote", 5, 0.5)], "slug string, volume long, spread double")
+    notes = spark.createDataFrame([("70", "cup", True)], "Volume string, SLUG string, checked boolean")
+    out = X.union_tables([("stats", stats), ("notes", notes)])
+    assert out.columns == ["source_table", "slug", "volume", "spread", "checked"]
+    # The first table decides on the type of a column that both have.
+    assert {tuple(r) for r in out.collect()} == {("stats", "cup", 1200, None, None), ("stats", "vote", 5, 0.5, None), ("notes", "cup", 70, None, True)}
+    for wrong in ({"include": ["slug"], "exclude": ["volume"]}, {"exclude": ["slug", "volume", "spread"]}):
+        with pytest.raises(ValueError):
+            X.union_tables([("stats", stats)], **wrong)
 
 
 def test_unpivot_keeps_nulls_and_booleans(spark):
@@ -178,13 +179,12 @@ def test_unpivot_keeps_nulls_and_booleans(spark):
     assert got == [(1, "flag", "true"), (1, "segment", "a"), (2, "flag", "false"), (2, "segment", None)]
 
 
-def test_deduplicate_keeps_rows_with_nulls(spark):
-    df = spark.createDataFrame([(1, "a", 1), (1, None, 3), (2, "b", None), (2, "c", 2)],
-                               "user_id long, event string, version long")
-    out = X.deduplicate_rows(df, ["user_id"], [("version", False)])
-    assert sorted((r.user_id, r.event, r.version) for r in out.collect()) == [(1, None, 3), (2, "c", 2)]
-    mixed = X.deduplicate_rows(df, ["user_id"], [("version", False), ("event", True)])
-    assert mixed.count() == 2
+def test_deduplicate_takes_the_best_row_whole(spark):
+    rows = [("cup", "Cup final", 10.0), ("cup", None, 90.0), ("vote", "Vote", None), ("vote", "Vote?", 1.0), (None, "No name", 3.0), (None, "Nameless", 2.0)]
+    df = spark.createDataFrame(rows, "slug string, title string, volume double")
+    most = X.deduplicate_rows(df, ["slug"], [("volume", False)])
+    assert {tuple(r) for r in most.collect()} == {("cup", None, 90.0), ("vote", "Vote?", 1.0), (None, "No name", 3.0)}
+    assert X.deduplicate_rows(df, ["slug"], [("volume", False), ("title", True)]).count() == 3
 
 
 def test_top_column_values_order_and_limit(spark):
@@ -201,21 +201,17 @@ def test_like_patterns():
     assert re.match(X.like_to_regex("a_c"), "abc") and not re.match(X.like_to_regex("a_c"), "abbc")
 
 
-def test_union_tables_by_pattern_reads_matching_catalog_tables(spark, tmp_path):
-    # A small made-up catalog: daily shards in two namespaces.
-    shards = {"shard_a.events_20180101": [(1, "play")], "shard_a.events_20180102": [(2, "pause")],
-              "shard_b.events_20180103": [(3, "stop")], "shard_a.other_20180101": [(4, "skip")]}
-    for name, rows in shards.items():
-        ns = name.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+def test_union_of_catalog_tables_by_name_pattern(spark, tmp_path):
+    # A made-up catalog: volumes per market, a table for each feed page, in two regions.
+    tables = {"north_feed.page_001": ("cup", 4.0), "north_feed.page_002": ("vote", 6.0), "north_feed.pages": ("all", 10.0), "south_feed.page_001": ("rain", 1.0)}
+    for name, row in tables.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
         path = str(tmp_path / name)
-        spark.createDataFrame(rows, "user_id long, event string").write.parquet(path)
+        spark.createDataFrame([row], "slug string, volume double").write.parquet(path)
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    out = X.union_tables_by_pattern(spark, "shard%", "EVENTS_%", exclude="events_20180102")
-    got = sorted(tuple(r) for r in out.collect())
-    assert got == [("shard_a.events_20180101", 1, "play"), ("shard_b.events_20180103", 3, "stop")]
-    assert X.find_tables(spark, "shard_a", "events_2018010_") == ["shard_a.events_20180101",
-                                                                  "shard_a.events_20180102"]
+    assert X.find_tables(spark, "north%", "page_00_") == ["north_feed.page_001", "north_feed.page_002"]
+    out = X.union_tables_by_pattern(spark, "%_FEED", "Page_0%", exclude="page_002")
+    assert {tuple(r) for r in out.collect()} == {("north_feed.page_001", "cup", 4.0), ("south_feed.page_001", "rain", 1.0)}
     with pytest.raises(ValueError):
-        X.union_tables_by_pattern(spark, "nothing%", "%")
+        X.union_tables_by_pattern(spark, "west%", "%")

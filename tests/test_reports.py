@@ -1,6 +1,7 @@
 import pytest
 
 from marketlake.plans import reports as J
+from marketlake.sources.payloads import field_profile
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -73,3 +74,11 @@ def test_heavy_hitters_bounds(spark, odd_dir):
         if c < 0.009 * total:
             assert slug not in got
     assert "aldoria-general-election-winner" in got
+
+
+def test_field_profile_counts_objects_that_repeat_a_key(spark):
+    """A made-up body; its second market names its slug twice."""
+    body = '{"markets": [{"slug": "a", "id": 1}, {"slug": "b", "slug": 2}], "count": 2}'
+    files = spark.createDataFrame([("landing/markets_raw_20250317T000000_page000001.json", None, body)], "file_path string, landed_at timestamp, body string")
+    found = {(r.field, r.json_type): r.entries for r in field_profile(files).collect()}
+    assert found == {("slug", "string"): 1, ("slug", "number"): 1, ("id", "number"): 1, ("id", "missing"): 1}

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators.categories import suggest_categories
 from marketlake.operators.ordered import as_of_join
 from marketlake.plans import history as J
 from tests.oracle import assert_same
@@ -40,3 +42,21 @@ def test_as_of_join_equals_a_lookup_in_all_rows(spark, minutes):
     assert len(found) == len(asked)
     spread = left.where("market = 'busy'").repartitionByRange(9, "market", "at").groupBy(F.spark_partition_id()).count()
     assert spread.count() > 5
+
+
+def test_suggested_categories(spark, sf_mid, odd_dir):
+    found = J.predict_missing_categories(spark, sf_mid).collect()
+    held_out = [r for r in found if r.actual_category is not None]
+    assert len({r.market_slug for r in found}) == len(found) and all(r.predicted_category for r in found)
+    assert all(zlib.crc32(r.market_slug.encode()) % 5 == 0 for r in held_out)
+    assert sum(r.actual_category == r.predicted_category for r in held_out) >= 0.8 * len(held_out)
+    assert all(r.predicted_category for r in J.predict_missing_categories(spark, odd_dir).collect())
+
+
+def test_categories_follow_words_whatever_their_case(spark):
+    schema = "slug string, title string, category string"
+    known = spark.createDataFrame([("a", "Who wins the cup final?", "sports"), ("b", "The cup goes home", "sports"), ("c", "Who wins the vote?", "politics")], schema)
+    asked = spark.createDataFrame([("x", "CUP!", None), ("y", "Early VOTE", "x"), ("z", "???", None)], schema)
+    found = {r.slug: r.predicted_category for r in suggest_categories(known, asked).collect()}
+    assert found == {"x": "sports", "y": "politics", "z": "sports"}
+    assert suggest_categories(known.where("false"), asked).count() == 0

@@ -15,8 +15,11 @@ TURNS_PER_ROW = 256
 
 
 def render(role: Column, text: Column) -> Column:
-    """One turn as text, with its role in front and an end mark."""
-    return F.concat(F.lit("<|"), F.coalesce(role, F.lit("unknown")), F.lit("|>\n"), F.coalesce(text, F.lit("")), F.lit("<|end|>\n"))
+    """One turn as text, with its role in front and an end mark; a mark within role or text gets a space, so that it can't open or end a turn."""
+    def plain(value: Column) -> Column:
+        return F.replace(value, F.lit("<|"), F.lit("< |"))
+
+    return F.concat(F.lit("<|"), plain(F.coalesce(role, F.lit("unknown"))), F.lit("|>\n"), plain(F.coalesce(text, F.lit(""))), F.lit("<|end|>\n"))
 
 
 def placed_turns(chosen: DataFrame, rejected: DataFrame, id_col: str) -> DataFrame:

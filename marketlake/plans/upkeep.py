@@ -30,8 +30,9 @@ def append_loads(table: PublishedTable, rows: DataFrame, apart: bool = True) ->
     """Add raw rows below their days, each load (distinct ``loaded_at``) in files of its own unless they come as one load."""
     load = F.coalesce(F.unix_micros("loaded_at").cast("string"), F.lit("none")) if apart else F.lit("all")
     rows = with_day(rows.select(*RAW.names), "extraction_timestamp").withColumn(LOAD, load)
+    together = [DAY, LOAD] if apart else [DAY, LOAD, F.hour("extraction_timestamp")]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # many small files take time, however few rows they hold
-    table.publish(table.write(rows.repartition(tasks, DAY, LOAD, F.hour("extraction_timestamp")) if not apart else rows.repartition(tasks, DAY, LOAD), "loaded"))
+    table.publish(table.write(rows.repartition(tasks, *together), "loaded"))
 
 
 def merge_closed_days(table: PublishedTable) -> list:

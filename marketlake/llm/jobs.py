@@ -20,7 +20,7 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is used for the target weights of the languages."""
     docs = read_table(spark, data_dir, "documents")
     labelled = mixing.labelled_languages(docs, read_table(spark, data_dir, "labels"))
-    return mixing.mix_documents(docs, labelled).drop("_draw")
+    return mixing.mix_documents(docs, labelled)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

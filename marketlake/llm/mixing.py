@@ -7,6 +7,8 @@ is used, so that the expected tokens of every language match the targets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +23,17 @@ MARKS = ("th", "w", "y", "ß", "ä", "ö", "ü", "é", "è", "ç", "ñ", "ó", "
 TARGETS = {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}
 # At most this many labelled documents train the classifier.
 TRAINING_ROWS = 10_000
-STEPS = 40
+# No document is used more often than this; targets that would need more are an error.
+MOST_RATE = 100.0
+STEPS = 100
 TOLERANCE = 0.002
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def mark_counts(lower_text: Column) -> Column:
     """How often each of MARKS occurs in a lower-case text, from the bytes that go missing without it."""
     return F.array(*[((F.octet_length(lower_text) - F.octet_length(F.replace(lower_text, F.lit(m), F.lit("")))) / len(m.encode()))
@@ -35,6 +44,7 @@ def train_classifier(labelled: DataFrame, domains: list[str]) -> dict[str, list[
     """Log probability of each mark in each domain, and the log share of the domain at the end.
 
     ``labelled`` has ``text`` and ``domain``; rows of other domains are ignored.
+    Empty if no row is left.
     """
     import math
 
@@ -43,6 +53,8 @@ def train_classifier(labelled: DataFrame, domains: list[str]) -> dict[str, list[
     rows = {r[0]: r[1:] for r in counts.where(F.col("domain").isin(domains)).groupBy("domain").agg(
         F.count(F.lit(1)), *[F.sum(F.col("c")[i]) for i in range(len(MARKS))]).collect()}
     documents = sum(r[0] for r in rows.values())
+    if not documents:
+        return {}
     out = {}
     for d in domains:
         n, *marks = rows.get(d, [0] + [0.0] * len(MARKS))
@@ -59,64 +71,101 @@ def posteriors(counts: Column, model: dict[str, list[float]]) -> Column:
         w, lambda x: x / F.aggregate(w, F.lit(0.0), lambda a, b: a + b))), 1)
 
 
-def fit_rates(soft: DataFrame, shares: list[float], least_rate: float) -> list[list[float]]:
-    """Steps whose sum of projections gives the rates; see ``rate``.
+@dataclass(frozen=True)
+class Mix:
+    """A fitted mix; the use of a document follows from its own text and id."""
+
+    model: dict[str, list[float]]
+    steps: list[list[float]]
+    least_rate: float
+    most_rate: float
+
+    def rate(self, p: Column) -> Column:
+        """Rate for given posteriors: from one, follow every step and return to the allowed range after each."""
+        if not self.steps:
+            return F.lit(1.0)
+        table = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in self.steps])
+        return F.aggregate(table, F.lit(1.0), lambda r, step: F.least(F.lit(float(self.most_rate)), F.greatest(
+            F.lit(float(self.least_rate)), r + F.aggregate(F.zip_with(step, p, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b))))
+
+
+def copies(rate: Column, draw: Column) -> Column:
+    """A whole number with the rate as its mean over all hashes ``draw``."""
+    return F.floor(rate + F.pmod(draw, F.lit(1 << 30)) / float(1 << 30)).cast("int")
+
+
+def text_of(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col), F.lit(""))
+
+
+def fit_steps(soft: DataFrame, model: dict[str, list[float]], shares: list[float], least_rate: float, most_rate: float) -> Mix:
+    """Fit rates by projected gradient descent; ``soft`` has ``tokens`` and the posteriors ``p``.
 
-    ``soft`` has ``tokens`` and the posteriors ``p``.  Each step needs one small
-    sum per domain over all documents.
+    Each step needs one small sum per domain over all documents.
     """
-    k = len(shares)
-    first = soft.agg(*[F.sum(F.col("tokens") * F.col("p")[i]) for i in range(k)]).first()
-    have = [x or 0.0 for x in first]
+    def totals(mix: Mix) -> list[float]:
+        rated = soft.select("tokens", "p", mix.rate(F.col("p")).alias("r"))
+        return [x or 0.0 for x in rated.agg(*[F.sum(F.col("tokens") * F.col("p")[i] * F.col("r")) for i in range(len(shares))]).first()]
+
+    mix = Mix(model, [], least_rate, most_rate)
+    first = have = totals(mix)
     # Enough tokens in total that no domain has to shrink below the least rate.
     total = max([least_rate * h / s for h, s in zip(have, shares) if s > 0] + [0.0]) or sum(have)
     targets = [total * s for s in shares]
-    steps: list[list[float]] = []
-    for _ in range(STEPS):
+
+    def missed(limit: list[float]) -> list[str]:
+        return [f"{d} ({h / total:.1%} instead of {s:.1%})" for d, h, s in zip(model, limit, shares) if s - h / total > TOLERANCE]
+
+    out_of_reach = missed([most_rate * h for h in first]) if total else []
+    while not out_of_reach:
         error = [t - h for t, h in zip(targets, have)]
-        if max(map(abs, error)) <= TOLERANCE * max(total, 1.0):
+        if max(map(abs, error)) <= TOLERANCE * total:
+            return mix
+        if len(mix.steps) == STEPS:
+            out_of_reach = missed(have) or ["all, since the fit doesn't settle"]
             break
         # A domain moves by its error against its own tokens: gradient descent scaled by the diagonal.
-        steps.append([e / max(h, 1.0) for e, h in zip(error, first)])
-        have = [x or 0.0 for x in soft.agg(*[
-            F.sum(F.col("tokens") * F.col("p")[i] * rate(F.col("p"), steps, least_rate)) for i in range(k)]).first()]
-    return steps
+        mix = Mix(model, [*mix.steps, [e / max(h, 1.0) for e, h in zip(error, first)]], least_rate, most_rate)
+        have = totals(mix)
+    raise ValueError(f"too little text to reach the targets with at most {most_rate:g} uses of a document: {', '.join(out_of_reach)}")
 
 
-def rate(p: Column, steps: list[list[float]], least_rate: float) -> Column:
-    """Rate of a document: from one, follow every step and return to the allowed range after each."""
-    table = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps]) if steps else F.array().cast("array<array<double>>")
-    return F.aggregate(table, F.lit(1.0), lambda r, step: F.greatest(
-        F.lit(float(least_rate)), r + F.aggregate(F.zip_with(step, p, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)))
+def fit_mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, least_rate: float = 1.0,
+            most_rate: float = MOST_RATE, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, Mix]:
+    """The fitted mix, and per document ``id_col``, ``draw``, ``tokens`` and the posteriors ``p``; see ``mix_documents``."""
+    shares = dict(targets or TARGETS)
+    whole, text = sum(shares.values()), text_of(text_col)
+    model = train_classifier(labelled, list(shares))
+    words = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1
+    tokens = F.when(F.trim(text) == "", 0).otherwise(words)
+    known = once(mark_counts(F.lower(text)), lambda c: posteriors(c, model)) if model else F.array(*[F.lit(s / whole) for s in shares.values()])
+    soft = materialize(docs.select(F.col(id_col), F.xxhash64(text, id_col).alias("draw"), tokens.cast("double").alias("tokens"), known.alias("p")),
+                       new_location(docs.sparkSession, "posteriors"))
+    if not model:
+        return soft, Mix({}, [], least_rate, most_rate)
+    return soft, fit_steps(soft, model, [s / whole for s in shares.values()], least_rate, most_rate)
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, least_rate: float = 1.0,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  most_rate: float = MOST_RATE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fit how often each document is used so that expected tokens per domain match ``targets``.
 
     ``labelled`` has ``text`` and ``domain``.  Returns ``id_col``, ``tokens``
     (words), ``posteriors`` (a map by domain), ``rate`` and ``copies``, a whole
     number with the rate as its mean that depends on the row's content only.
     With the default ``least_rate`` of 1 no document is lost: scarce domains
-    are repeated instead.  0 allows any rate that isn't negative.  A missing
-    text counts as empty and has the classes' shares as posteriors.
+    are repeated instead, each document at most ``most_rate`` times.  0 allows
+    any rate that isn't negative.
+
+    Raises a ValueError that names the domains whose targets can't be reached so.
+    A missing or blank text has no tokens and the classes' shares as posteriors.
+    Without labelled rows nothing can be fitted and every rate is 1.
     """
-    shares = dict(targets or TARGETS)
-    whole = sum(shares.values())
-    domains, text = list(shares), F.coalesce(F.col(text_col), F.lit(""))
-    model = train_classifier(labelled, domains)
-    tokens = (F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1)
-    lower = docs.select(F.col(id_col), F.xxhash64(text, id_col).alias("_draw"), tokens.cast("double").alias("tokens"), F.lower(text).alias("_lower"))
-    counted = materialize(lower.select(id_col, "_draw", "tokens", mark_counts(F.col("_lower")).alias("_marks")),
-                          new_location(docs.sparkSession, "mark-counts"))
-    soft = materialize(counted.select(id_col, "_draw", "tokens", posteriors(F.col("_marks"), model).alias("p")),
-                       new_location(docs.sparkSession, "posteriors"))
-    steps = fit_rates(soft, [shares[d] / whole for d in domains], least_rate)
-    chance = F.pmod(F.col("_draw"), F.lit(1 << 30)) / float(1 << 30)
-    return (soft.withColumn("rate", rate(F.col("p"), steps, least_rate))
-            .select(id_col, F.col("tokens").cast("long").alias("tokens"),
-                    F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("p")).alias("posteriors"), "rate",
-                    F.floor(F.col("rate") + chance).cast("int").alias("copies"), "_draw"))
+    soft, mix = fit_mix(docs, labelled, targets, least_rate, most_rate, id_col, text_col)
+    names = F.array(*map(F.lit, targets or TARGETS))
+    return (soft.withColumn("_rate", mix.rate(F.col("p")))
+            .select(id_col, F.col("tokens").cast("long").alias("tokens"), F.map_from_arrays(names, F.col("p")).alias("posteriors"),
+                    F.col("_rate").alias("rate"), copies(F.col("_rate"), F.col("draw")).alias("copies")))
 
 
 def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,9 +176,15 @@ def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Repeat each document as often as the mix asks for; columns stay as they are."""
-    more = (mix_documents(docs, labelled_languages(docs, labels)).where("copies > 1")
-            .groupBy("doc_id", "_draw").agg(F.max("copies").alias("_copies")))
-    draw = F.xxhash64(F.coalesce("text", F.lit("")), "doc_id")
-    joined = docs.withColumn("_draw", draw).join(more, ["doc_id", "_draw"], "left")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))))).select(docs.columns)
+    """Repeat each document as often as the mix asks for; columns stay as they are.
+
+    The number follows from the row's own text and id, so no text moves between
+    tasks and rows without an id are treated like any others.
+    """
+    mix = fit_mix(docs, labelled_languages(docs, labels))[1]
+    if not mix.steps:
+        return docs
+    text = text_of("text")
+    rate = once(mark_counts(F.lower(text)), lambda c: once(posteriors(c, mix.model), mix.rate))
+    uses = docs.select(F.struct("*").alias("row"), copies(rate, F.xxhash64(text, "doc_id")).alias("copies"))
+    return uses.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

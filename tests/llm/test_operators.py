@@ -265,6 +265,31 @@ def test_mix_meets_targets(spark, none):
     for d, share in targets.items():
         assert abs(have[d] / sum(have.values()) - share) < 0.01
     assert mixing.mix_documents(none, labelled).count() == 0
+    assert {r.rate for r in mixing.mix_documents(docs, labelled.limit(0)).collect()} == {1.0}
+    with pytest.raises(ValueError, match=r"de .*fr "):
+        mixing.mix_documents(docs.where("lang in ('en', 'es')"), labelled, targets)
+
+
+def test_repeats_follow_the_fitted_rates(spark):
+    """Rows without an id repeat too, and columns may have any name."""
+    words = {"en": "the thing with the other worthy week", "de": "über die größe schön einfach zeit", "fr": "où était la forêt très française que", "es": "el niño comió aquí según la opinión"}
+    rows = [(None if i % 3 == 0 else i, t, d, i) for i, (d, t) in enumerate(list(words.items()) * 40)] + [(900, None, None, 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, copies long")
+    labels = docs.where("doc_id is not null").selectExpr("doc_id", "1 as quality", "0 as toxic")
+    out = mixing.repeat_documents(docs, labels)
+    assert out.columns == docs.columns
+    found = Counter(tuple(r) for r in out.collect())
+    wanted = Counter()
+    for (doc_id, text, _, _), n in ((r, found[r]) for r in rows):
+        wanted[doc_id, text] += n
+    mixed = Counter()
+    for r, (doc_id, text, _, _) in zip(mixing.mix_documents(docs.coalesce(1), mixing.labelled_languages(docs, labels)).collect(), rows):
+        mixed[doc_id, text] += r.copies
+    assert set(found) == set(rows) and wanted == mixed
+    tokens = Counter()
+    for (_, text, lang, _), n in found.items():
+        tokens[lang] += n * len((text or "").split())
+    assert all(abs(tokens[d] / tokens.total() - share) < 0.05 for d, share in mixing.TARGETS.items())
 
 
 def test_preferences_share_a_prompt(spark):

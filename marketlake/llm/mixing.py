@@ -71,6 +71,11 @@ def posteriors(counts: Column, model: dict[str, list[float]]) -> Column:
         w, lambda x: x / F.aggregate(w, F.lit(0.0), lambda a, b: a + b))), 1)
 
 
+def recognised(text: Column, model: dict[str, list[float]]) -> Column:
+    """Posteriors of a text; its lower-case form and marks are computed once each."""
+    return once(F.lower(text), lambda t: once(mark_counts(t), lambda c: posteriors(c, model)))
+
+
 @dataclass(frozen=True)
 class Mix:
     """A fitted mix; the use of a document follows from its own text and id."""
@@ -138,7 +143,7 @@ def fit_mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | No
     model = train_classifier(labelled, list(shares))
     words = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit(" "), F.lit("")), F.lit("\n"), F.lit(""))) + 1
     tokens = F.when(F.trim(text) == "", 0).otherwise(words)
-    known = once(mark_counts(F.lower(text)), lambda c: posteriors(c, model)) if model else F.array(*[F.lit(s / whole) for s in shares.values()])
+    known = recognised(text, model) if model else F.array(*[F.lit(s / whole) for s in shares.values()])
     soft = materialize(docs.select(F.col(id_col), F.xxhash64(text, id_col).alias("draw"), tokens.cast("double").alias("tokens"), known.alias("p")),
                        new_location(docs.sparkSession, "posteriors"))
     if not model:
@@ -185,6 +190,6 @@ def repeat_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if not mix.steps:
         return docs
     text = text_of("text")
-    rate = once(mark_counts(F.lower(text)), lambda c: once(posteriors(c, mix.model), mix.rate))
+    rate = once(recognised(text, mix.model), mix.rate)
     uses = docs.select(F.struct("*").alias("row"), copies(rate, F.xxhash64(text, "doc_id")).alias("copies"))
     return uses.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -9,8 +9,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all day boundaries and file stamps,
 # microsecond Parquet timestamps (INT96 gets no filter pushdown), adaptive
-# execution for skewed keys and small-side broadcasts measured at run time, and
-# JSON objects that repeat a key are read like any others (the last value counts).
+# execution for skewed keys and small-side broadcasts measured at run time,
+# JSON objects that repeat a key are read like any others (the last value counts),
+# and a task that writes rows of a few days keeps a file open for each instead of
+# sorting all its rows by day first, which spills; beyond that number it sorts.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,6 +20,7 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
 }
 
 

@@ -110,7 +110,6 @@ def append_raw(rows: DataFrame, raw_path: str, loaded_at=None, load_id: str | No
             F.lit(None).cast(RAW[c].dataType).alias(c) for c in RAW_COLUMNS[:-1]]
     out = rows.select(*cols, stamp.alias("loaded_at"))
     (with_day(out, "extraction_timestamp").withColumn(LOAD, F.lit(load_id or uuid.uuid4().hex))
-     .sortWithinPartitions(DAY)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY, LOAD).parquet(raw_path))
 
 

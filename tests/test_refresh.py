@@ -15,6 +15,7 @@ from marketlake.plans.refresh import (
     replay_incremental_refresh,
 )
 from marketlake.schemas import RAW
+from marketlake.session import new_location, prepare
 from marketlake.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -179,3 +180,12 @@ def test_late_loads_are_repaired_once(spark, batches):
     assert ("b", "B", "", "Yes", 0.9, 999.0, 5.0, NAIVE(T1)) in mart_set(wh.read("mart"))
     assert wh.read("mart").count() == 6
     assert backfill_late_loads(wh, raw).count() == 0
+
+
+def test_rows_are_stored_by_day_without_sorting_them_first(spark):
+    """A sort of whole raw rows spills; a task that meets a few days can keep a file open for each."""
+    prepare(spark)
+    spark.sql(f"CREATE TABLE by_day (slug string, day date) USING parquet PARTITIONED BY (day) LOCATION '{new_location(spark, 'by-day')}'")
+    plan = spark.sql("EXPLAIN INSERT INTO by_day SELECT CAST(id AS string), date_add(DATE'2025-03-03', CAST(id % 14 AS int)) FROM range(99)").first()[0]
+    spark.sql("DROP TABLE by_day")
+    assert "WriteFiles" in plan and "Sort" not in plan

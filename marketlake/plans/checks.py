@@ -79,7 +79,7 @@ def check_not_empty_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets whose outcomes never carry a day change."""
-    fact = M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir)))
+    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir))))
     return Q.check_at_least_one(fact, "day_change", ["market_slug"])
 
 
@@ -91,7 +91,7 @@ def check_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markets whose outcome rows carry a day change less than 95% of the time."""
-    fact = M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir)))
+    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir))))
     return Q.check_not_null_proportion(fact, "day_change", 0.95, 1.0, ["market_slug"])
 
 
@@ -134,7 +134,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per snapshot time of the outcomes fact against the mart."""
     s = staged(spark, data_dir)
-    fact = M.outcomes_fact(M.explode_outcomes(s))
+    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(s)))
     mart = M.build_mart(fact, M.market_stats_fact(s), M.market_dimension(s))
     return Q.check_equal_rowcount(fact, mart, ["data_extracted_at"])
 
@@ -278,7 +278,7 @@ def configured_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "staging": s,
         "dimension": materialize(M.market_dimension(s), new_location(spark, "checked-dimension")),
         "stats_fact": M.market_stats_fact(s),
-        "outcomes_fact": materialize(M.outcomes_fact(M.explode_outcomes(s)), new_location(spark, "checked-outcomes")),
+        "outcomes_fact": materialize(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(s))), new_location(spark, "checked-outcomes")),
     }
     return Q.check_report(models, [
         Q.Check("probability_range", "outcomes_fact", lambda df: Q.check_accepted_range(df, "probability", 0, 1),

@@ -21,7 +21,7 @@ def _stats(spark, data_dir):
 
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes fact rows keyed by the MD5 of market slug and outcome title."""
-    fact = M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir)))
+    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir))))
     return fact.select("market_slug", "outcome_title", "data_extracted_at",
                        C.surrogate_key(["market_slug", "outcome_title"]).alias("surrogate_key"))
 
@@ -50,7 +50,7 @@ def zero_safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def equi_width_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome-fact probabilities counted in eight buckets over [0, 1)."""
     lo, hi, n = PROBABILITY_BUCKETS
-    fact = M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir)))
+    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir))))
     return (fact.select(C.width_bucket("probability", lo, hi, n).alias("bucket"))
             .groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")))
 

@@ -50,7 +50,7 @@ def market_stats_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcomes_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes fact, stored by extraction day and clustered by market."""
-    fact = M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir)))
+    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir))))
     return store_by_day(spark, fact, "outcomes_fact")
 
 
@@ -80,13 +80,13 @@ def flatten_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_market_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes fact rows with their market's current title and categories."""
     s = staged(spark, data_dir)
-    return M.join_market_dimension(M.outcomes_fact(M.explode_outcomes(s)), M.market_dimension(s))
+    return M.join_market_dimension(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(s))), M.market_dimension(s))
 
 
 def join_snapshot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes fact rows with volume and liquidity of the same snapshot."""
     s = staged(spark, data_dir)
-    return M.join_snapshot_stats(M.outcomes_fact(M.explode_outcomes(s)), M.market_stats_fact(s))
+    return M.join_snapshot_stats(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(s))), M.market_stats_fact(s))
 
 
 def market_performance(spark: SparkSession, data_dir: str) -> DataFrame:

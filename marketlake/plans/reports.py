@@ -104,12 +104,12 @@ def missed_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_probability_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yes and No probabilities side by side per market snapshot."""
-    return R.outcome_probability_pivot(M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir))))
+    return R.outcome_probability_pivot(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir)))))
 
 
 def outcome_probability_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market snapshots whose outcome probabilities do not add up to about one."""
-    return R.outcome_probability_sum_check(M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir))))
+    return R.outcome_probability_sum_check(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir)))))
 
 
 def market_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def approx_distinct_markets_by_day(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily median, 90th and 99th percentile of outcome probabilities."""
-    fact = M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir)))
+    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir))))
     return S.approx_quantiles_by_day(fact, "probability", "data_extracted_at")
 
 
@@ -281,7 +281,7 @@ def stale_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biggest_probability_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest daily shifts in market sentiment."""
-    return R.biggest_probability_moves(M.outcomes_fact(M.explode_outcomes(staged(spark, data_dir))))
+    return R.biggest_probability_moves(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir)))))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

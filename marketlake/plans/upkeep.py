@@ -147,7 +147,7 @@ def summarize_days(table: PublishedTable, raw: DataFrame) -> None:
     market = F.when(F.col("market_slug").isNotNull(), F.xxhash64("market_slug"))  # a sketch of texts would pass over the empty one
     markets = (with_day(staged, "data_extracted_at").groupBy(DAY)
                .agg(F.count(F.lit(1)).alias("row_count"), F.hll_sketch_agg(market, 14).alias("markets")))
-    probabilities = (with_day(M.outcomes_fact(M.explode_outcomes(staged)), "data_extracted_at").groupBy(DAY)
+    probabilities = (with_day(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged))), "data_extracted_at").groupBy(DAY)
                      .agg(F.count("probability").alias("probability_count"), F.kll_sketch_agg_double("probability", 1600).alias("probabilities")))
     new = table.write(markets.join(probabilities, DAY, "left").repartition(DAY), "summary")
     days = {e.day for e in new}

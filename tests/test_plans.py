@@ -67,3 +67,19 @@ def test_full_build_joins_dimension_to_stats_not_outcomes(spark, sf_small):
     text = plan(M.market_performance(read_table(spark, sf_small, "market_snapshots")))
     joins = text.count("Join")
     assert joins == 2
+
+
+def test_outcomes_move_in_their_lists_until_the_mart_is_joined(spark):
+    from pyspark.sql import functions as F
+
+    from marketlake.operators import markets as M
+    from marketlake.schemas import RAW
+    at = dt.datetime(2025, 3, 3)
+    rows = [(slug, "t", "u", 1.0, 1.0, 1.0, [], [("Yes", p, 0.0), ("Yes", p / 2, 0.1), (None, None, None)], None, at, at)
+            for slug in ("a", None) for p in (0.2, 0.4)]
+    staged = M.stage_markets(spark.createDataFrame(rows, RAW))
+    outcomes = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged)))
+    assert sorted(map(repr, outcomes.collect())) == sorted(map(repr, M.outcomes_fact(M.explode_outcomes(staged)).collect()))
+    text = plan(M.market_performance(spark.createDataFrame(rows, RAW).withColumn("title", F.upper("title"))))
+    moved = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line]
+    assert moved and not any("outcome_title" in line for line in moved)

@@ -1,8 +1,11 @@
 """Upkeep of stored history: nothing is lost, repeated or shown halfway."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from marketlake.operators import markets as M
 from marketlake.plans import upkeep as U
@@ -41,6 +44,22 @@ def test_merging_is_safe_beside_readers_and_after_a_failure(spark, sf_small):
     assert other.clear_replaced() == 0 and other.read().count() == len(wanted) + 3
 
 
+def test_tasks_move_their_own_files_into_place(spark, monkeypatch):
+    """Thousands of load files would otherwise be moved one by one after the last task."""
+    options, option = {}, DataFrameWriter.option
+    monkeypatch.setattr(DataFrameWriter, "option", lambda self, key, value: options.update({key: value}) or option(self, key, value))
+    table = U.raw_table(spark, new_location(spark, "test-raw"))
+    times = [dt.datetime(2025, 3, day, 12) for day in (3, 4)]
+    raw = spark.createDataFrame([("m", at, loaded) for at in times for loaded in times], "slug string, extraction_timestamp timestamp, loaded_at timestamp")
+    U.append_loads(table, raw.select(*[c if c in raw.columns else F.lit(None).cast(U.RAW[c].dataType).alias(c) for c in U.RAW.names]))
+    assert options["mapreduce.fileoutputcommitter.algorithm.version"] == "2"
+    entries = table.entries()
+    assert len(entries) == 4 and {e.files for e in entries} == {1} and table.read().count() == 4
+    for e in entries:
+        folder = Path(e.folder.removeprefix("file:"))
+        assert e.bytes == sum(f.stat().st_size for f in folder.glob("*.parquet")) and f"={e.day}/" in e.folder
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_rolled_back_markets(spark, sf_small, odd_dir, folder):
     data_dir = odd_dir if folder == "odd" else sf_small

@@ -60,36 +60,40 @@ def by_snapshot(staged: DataFrame) -> DataFrame:
     return staged.repartition("market_slug", "data_extracted_at")
 
 
-def explode_outcomes(staged: DataFrame) -> DataFrame:
-    """One row per outcome element; rows with a NULL or empty list vanish."""
+def explode_outcomes(staged: DataFrame, *keep: str) -> DataFrame:
+    """One row per outcome element, with the columns ``keep``; rows with a NULL or empty list vanish."""
     return (staged
-            .select("market_slug", "data_extracted_at", F.inline("outcomes"))
+            .select("market_slug", "data_extracted_at", *keep, F.inline("outcomes"))
             .select(
                 "market_slug",
                 F.col("title").alias("outcome_title"),
                 F.col("probability").cast("double").alias("probability"),
                 F.col("day_change").cast("double").alias("day_change"),
                 "data_extracted_at",
+                *keep,
             ))
 
 
-def market_stats_fact(staged: DataFrame) -> DataFrame:
-    """One row per (market, snapshot): each measure's maximum, independently."""
+def market_stats_fact(staged: DataFrame, *keep: str) -> DataFrame:
+    """One row per (market, snapshot): each measure's maximum, independently.
+
+    ``keep`` names columns that follow from the time, such as its day.
+    """
     return (staged
-            .groupBy("market_slug", "data_extracted_at")
+            .groupBy(*keep, "market_slug", "data_extracted_at")
             .agg(F.max("total_volume").alias("total_volume"),
                  F.max("volume_last_24h").alias("volume_last_24h"),
                  F.max("liquidity").alias("liquidity"))
-            .select(*STATS_COLUMNS))
+            .select(*STATS_COLUMNS, *keep))
 
 
-def outcomes_fact(outcome_rows: DataFrame) -> DataFrame:
-    """One row per (market, outcome, snapshot): maximum probability and day change."""
+def outcomes_fact(outcome_rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per (market, outcome, snapshot): maximum probability and day change (``keep`` as for the stats)."""
     return (outcome_rows
-            .groupBy("market_slug", "outcome_title", "data_extracted_at")
+            .groupBy(*keep, "market_slug", "outcome_title", "data_extracted_at")
             .agg(F.max("probability").alias("probability"),
                  F.max("day_change").alias("day_change"))
-            .select(*OUTCOMES_FACT_COLUMNS))
+            .select(*OUTCOMES_FACT_COLUMNS, *keep))
 
 
 def latest_market_attributes(staged: DataFrame, *keys: str) -> DataFrame:

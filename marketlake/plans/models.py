@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import columns as C
 from marketlake.operators import markets as M
+from marketlake.plans.refresh import store_outcomes_fact, store_stats_fact
 from marketlake.session import new_location, prepare
 from marketlake.sources.tables import (
     read_partitioned,
@@ -45,13 +46,16 @@ def explode_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_stats_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stats fact, stored by extraction day and clustered by market."""
-    return store_by_day(spark, M.market_stats_fact(staged(spark, data_dir)), "market_stats_fact")
+    path = new_location(spark, "market_stats_fact")
+    store_stats_fact(staged(spark, data_dir), path)
+    return read_partitioned(spark, path)
 
 
 def outcomes_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes fact, stored by extraction day and clustered by market."""
-    fact = M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged(spark, data_dir))))
-    return store_by_day(spark, fact, "outcomes_fact")
+    path = new_location(spark, "outcomes_fact")
+    store_outcomes_fact(staged(spark, data_dir), path)
+    return read_partitioned(spark, path)
 
 
 def market_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:

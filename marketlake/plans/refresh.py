@@ -32,6 +32,7 @@ from marketlake.session import new_location
 from marketlake.sources.tables import (
     DAY,
     append_raw,
+    deal_by_day,
     high_water_mark,
     high_water_mark_filter,
     materialize,
@@ -163,6 +164,16 @@ def run_concurrently(*steps: Callable[[], object], threads: int = 4) -> list:
         return [f.result() for f in [pool.submit(step) for step in steps]]
 
 
+def store_stats_fact(staged: DataFrame, path: str) -> None:
+    """Store the stats fact of ``staged`` by day and market, moving each row once."""
+    write_partitioned_clustered(M.market_stats_fact(deal_by_day(staged), DAY), path, dealt=True)
+
+
+def store_outcomes_fact(staged: DataFrame, path: str) -> None:
+    """Store the outcomes fact of ``staged`` by day and market; rows move once, with their outcomes in one list."""
+    write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(deal_by_day(staged), DAY), DAY), path, dealt=True)
+
+
 def gated_refresh(wh: Warehouse, staged: DataFrame, run_id: str, threads: int = 4) -> DataFrame:
     """Build the models from ``staged`` in dependency order, each only if all it is built on passed its checks.
 
@@ -180,13 +191,11 @@ def gated_refresh(wh: Warehouse, staged: DataFrame, run_id: str, threads: int =
         if model == "dimension":
             replace_table(spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension"))
             return wh.dimension()
-        rows = {
-            "stats_fact": lambda: M.market_stats_fact(staged),
-            "outcomes_fact": lambda: M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged))),
-            "mart": lambda: M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(),
-                                         stats_cover_outcomes=True),
-        }[model]()
-        write_partitioned_clustered(rows, wh.path(model))
+        if model == "mart":
+            write_partitioned_clustered(M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(),
+                                                     stats_cover_outcomes=True), wh.path(model))
+        else:
+            {"stats_fact": store_stats_fact, "outcomes_fact": store_outcomes_fact}[model](staged, wh.path(model))
         return wh.read(model)
 
     def build_and_check(model: str) -> tuple[str, list]:
@@ -214,8 +223,8 @@ def build_models(wh: Warehouse, staged: DataFrame, threads: int = 4) -> None:
     """Replace the dimension, both facts and the mart by models of ``staged``."""
     run_concurrently(
         lambda: replace_table(wh.spark, M.market_dimension(staged), wh.dimension_table, wh.path("dimension")),
-        lambda: write_partitioned_clustered(M.market_stats_fact(staged), wh.path("stats_fact")),
-        lambda: write_partitioned_clustered(M.outcomes_fact(M.explode_outcomes(M.by_snapshot(staged))), wh.path("outcomes_fact")),
+        lambda: store_stats_fact(staged, wh.path("stats_fact")),
+        lambda: store_outcomes_fact(staged, wh.path("outcomes_fact")),
         threads=threads)
     mart = M.build_mart(wh.read("outcomes_fact"), wh.read("stats_fact"), wh.dimension(), stats_cover_outcomes=True)
     write_partitioned_clustered(mart, wh.path("mart"))

@@ -66,17 +66,25 @@ def with_day(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(DAY, utc_date(time_col))
 
 
+def deal_by_day(df: DataFrame, time_col: str = "data_extracted_at", cluster_by: Sequence[str] = ("market_slug",)) -> DataFrame:
+    """Add the day and give each task one range of (day, cluster keys, time), as stored tables are laid out.
+
+    Grouping by these and further columns needs no other shuffle.
+    """
+    return with_day(df, time_col).repartitionByRange(DAY, *cluster_by, time_col)
+
+
 def write_partitioned_clustered(df: DataFrame, path: str, time_col: str = "data_extracted_at",
                                 cluster_by: Sequence[str] = ("market_slug",),
-                                mode: str = "overwrite", dynamic: bool = False) -> None:
+                                mode: str = "overwrite", dynamic: bool = False, dealt: bool = False) -> None:
     """Store ``df`` partitioned by the UTC day of ``time_col``, clustered by ``cluster_by``.
 
     Rows are range-partitioned on (day, cluster keys, time) so that one hot
     market is still spread over several tasks by time, then sorted inside each
-    task; every output file therefore covers a narrow market range.
+    task; every output file therefore covers a narrow market range.  ``dealt``
+    is for rows that still lie as ``deal_by_day`` has put them.
     """
-    keys = [DAY, *cluster_by, time_col]
-    out = with_day(df, time_col).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = (df if dealt else deal_by_day(df, time_col, cluster_by)).sortWithinPartitions(DAY, *cluster_by, time_col)
     writer = out.write.mode(mode).partitionBy(DAY)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

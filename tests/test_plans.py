@@ -83,3 +83,14 @@ def test_outcomes_move_in_their_lists_until_the_mart_is_joined(spark):
     text = plan(M.market_performance(spark.createDataFrame(rows, RAW).withColumn("title", F.upper("title"))))
     moved = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line]
     assert moved and not any("outcome_title" in line for line in moved)
+
+
+@pytest.mark.parametrize("job", [models.market_stats_fact, models.outcomes_fact])
+def test_facts_are_stored_with_one_shuffle(spark, sf_small, monkeypatch, job):
+    from marketlake.plans import refresh
+    plans, write = [], refresh.write_partitioned_clustered
+    monkeypatch.setattr(refresh, "write_partitioned_clustered",
+                        lambda df, *a, **b: plans.append(plan(df)) or write(df, *a, **b))
+    stored = job(spark, sf_small)
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1 and "Exchange rangepartitioning(" in plans[0]
+    assert not {"extracted_date"} & set(stored.columns)
